@@ -17,3 +17,21 @@ Layout:
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
+
+
+def _pickle_by_value() -> None:
+    """Ship the package's functions to Python workers inside the task closures.
+
+    Grouped pandas functions refer to helpers of this package; registering it
+    for pickling by value means executors need no installed copy of it.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()

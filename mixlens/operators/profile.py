@@ -14,7 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+import numpy as np
+
 from mixlens.functions.columns import nan_to_null, zero_fill
+from mixlens.operators.moments import correlation_from_cov, covariance_from_gram, gram
 
 
 def _stack(pairs: Sequence[tuple[str, dict[str, Column]]], label: str = "feature") -> Column:
@@ -78,23 +81,19 @@ def _self_corr(a: str | Column) -> Column:
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(col_a, col_b, corr)`` for every ordered pair, diagonal included, in one aggregation."""
+    """``(col_a, col_b, corr)`` for every ordered pair, diagonal included, over complete rows.
+
+    One Gram pass gives the covariance matrix; NULL for a constant column.
+    """
     cols = list(cols)
-    aggs, idx = [], {}
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            name = f"_r{i}_{j}"
-            idx[(i, j)] = name
-            aggs.append((_self_corr(a) if i == j else _pair_corr(a, b)).alias(name))
-    wide = df.agg(*aggs)
-    cells = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            name = idx[(min(i, j), max(i, j))]
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                  F.col(name).cast("double").alias("corr")))
-    return wide.select(F.inline(F.array(*cells)))
+    complete = df.where(F.lit(True) if not cols else
+                        F.expr(" AND ".join(f"`{c}` IS NOT NULL AND NOT isnan(`{c}`)" for c in cols)))
+    n, sums, cross = gram(complete, cols)
+    _, cov = covariance_from_gram(n, sums, cross)
+    corr = correlation_from_cov(cov) if n > 1 else np.full((len(cols), len(cols)), np.nan)
+    rows = [(a, b, None if np.isnan(corr[i, j]) else float(corr[i, j]))
+            for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def target_correlation(df: DataFrame, cols: Sequence[str], target: str,
@@ -177,14 +176,15 @@ def histogram(df: DataFrame, col: str, bins: int = 15) -> DataFrame:
 def gaussian_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid from min to max, bandwidth ``s * n^(-1/5)``.
 
-    Two passes: one for ``n``, min, max and the sample deviation, then one
-    aggregation with an expression per grid point, so the grid never meets
-    the rows in a join.
+    One aggregation gives ``n``, min, max and the sample deviation; then each
+    value meets the grid (a literal array, exploded next to the value) and a
+    grouped average per grid point adds the kernels with map-side partials.
     """
     v = F.col(col)
     spark = df.sparkSession
-    st = df.where(v.isNotNull()).agg(F.count(v).alias("n"), F.min(v).alias("lo"),
-                                     F.max(v).alias("hi"), F.stddev_samp(v).alias("s")).first()
+    values = df.where(v.isNotNull())
+    st = values.agg(F.count(v).alias("n"), F.min(v).alias("lo"),
+                    F.max(v).alias("hi"), F.stddev_samp(v).alias("s")).first()
     n = int(st["n"]) if st is not None else 0
     lo = float(st["lo"]) if n else 0.0
     hi = float(st["hi"]) if n else 0.0
@@ -193,17 +193,15 @@ def gaussian_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
     grid = [lo + i * step for i in range(points)]
     grid[-1] = hi
-    if h > 0:
-        norm = 1.0 / (h * math.sqrt(2.0 * math.pi))
-        aggs = [(F.avg(F.exp(-F.pow((F.lit(x) - v) / F.lit(h), 2) / 2.0)) * F.lit(norm)).alias(f"_d{i}")
-                for i, x in enumerate(grid)]
-    else:
-        aggs = [F.lit(None).cast("double").alias(f"_d{i}") for i in range(points)]
-    wide = df.where(v.isNotNull()).agg(*aggs) if h > 0 else spark.range(1).select(*aggs)
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("point"), F.lit(x).alias("x"), F.col(f"_d{i}").cast("double").alias("density"))
-        for i, x in enumerate(grid)
-    ])))
+    frame = spark.createDataFrame([(i + 1, x) for i, x in enumerate(grid)], "point int, x double")
+    if not h > 0:
+        return frame.withColumn("density", F.lit(None).cast("double"))
+    norm = 1.0 / (h * math.sqrt(2.0 * math.pi))
+    kernels = values.select(v.alias("_r"), F.posexplode(F.lit(grid)).alias("_i", "x"))
+    dens = kernels.groupBy("_i").agg(
+        (F.avg(F.exp(-F.pow((F.col("x") - F.col("_r")) / F.lit(h), 2) / 2.0)) * F.lit(norm)).alias("density"))
+    return frame.join(dens.select((F.col("_i") + 1).alias("point"), "density"), "point", "left") \
+        .select("point", "x", F.col("density").cast("double"))
 
 
 def calibration_line(df: DataFrame, actual: str, predicted: str) -> DataFrame:

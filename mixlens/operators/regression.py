@@ -1,13 +1,14 @@
 """Least squares with significance tests and backward elimination, from one moment aggregate.
 
-A single Spark aggregation reduces the rows to their *moments*: the count,
-the means and the centred co-moments (``covar_pop``) of the features and the
-target.  Those are model-sized (a (p + 1) x (p + 1) matrix), so the fit, its
-standard errors, every refit of the elimination and the F test are solved on
-that matrix alone, with no rescan.  Fitted values and residuals are a
-projection of built-in expressions, and their metrics are one more
-aggregation.  Grouped fits (one model per season) aggregate moments per group
-and solve each group in a grouped pandas function.
+One pass reduces the rows to their *moments*: the count, the sums and the
+cross products of the features and the target (see
+:mod:`mixlens.operators.moments`).  Those are model-sized (a (p + 1) x
+(p + 1) matrix), so the fit, its standard errors, every refit of the
+elimination and the F test are solved on that matrix alone, with no rescan.
+Fitted values and residuals are a projection of built-in expressions, and
+their metrics are one more aggregation.  Grouped fits (one model per season)
+reduce each group to its own matrix and solve each group in a grouped pandas
+function.
 
 Conventions:
 
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mixlens.functions.stats import f_upper_p, t_two_sided_p
+from mixlens.operators.moments import covariance_from_gram, gram, gram_partials, unpack
 
 CONST = "const"
 
@@ -46,24 +48,8 @@ class Moments:
         return self.n * (self.cov + np.outer(self.mean, self.mean))
 
 
-def moment_exprs(cols: Sequence[str]) -> list[Column]:
-    exprs = [F.count(F.lit(1)).alias("_n")]
-    exprs += [F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)]
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            exprs.append(F.covar_pop(a, cols[j]).alias(f"_c{i}_{j}"))
-    return exprs
-
-
-def moments_from_row(row, cols: Sequence[str]) -> Moments:
-    k = len(cols)
-    n = int(row["_n"] or 0)
-    mean = np.array([float(row[f"_m{i}"] or 0.0) for i in range(k)])
-    cov = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            v = row[f"_c{i}_{j}"]
-            cov[i, j] = cov[j, i] = float(v) if v is not None else 0.0
+def moments_from_gram(cols: Sequence[str], n: int, sums: np.ndarray, cross: np.ndarray) -> Moments:
+    mean, cov = covariance_from_gram(n, sums, cross)
     return Moments(list(cols), n, mean, cov)
 
 
@@ -76,10 +62,10 @@ def complete_rows(df: DataFrame, features: Sequence[str], target: str) -> DataFr
 
 
 def moments(df: DataFrame, features: Sequence[str], target: str) -> Moments:
-    """One aggregation over the complete rows."""
+    """Count, means and co-moments of the complete rows, from one Gram pass."""
     cols = [*features, target]
-    row = complete_rows(df, features, target).agg(*moment_exprs(cols)).first()
-    return moments_from_row(row, cols)
+    n, sums, cross = gram(complete_rows(df, features, target), cols)
+    return moments_from_gram(cols, n, sums, cross)
 
 
 @dataclass
@@ -297,23 +283,18 @@ def metrics_from_sums(n: int, sse, mae, var_y, yy, terms: int, intercept: bool)
     return out
 
 
-def grouped_moments(df: DataFrame, by: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
-    """One row of moments per group (``by``), over the complete rows."""
-    cols = [*features, target]
-    return complete_rows(df, features, target).groupBy(*by).agg(*moment_exprs(cols))
-
-
 def grouped_ols(df: DataFrame, by: Sequence[str], features: Sequence[str], target: str,
                 intercept: bool = True) -> DataFrame:
     """One least-squares fit per group: ``by..., term, coef, p, n``.
 
-    The moments are aggregated per group by Spark; each group's single
-    moment row is solved in a grouped pandas function.
+    Spark reduces each group's complete rows to Gram slots in one pass;
+    each group's slots are then solved in a grouped pandas function, so the
+    number of groups can grow without anything passing through the driver.
     """
     by, features = list(by), list(features)
     cols = [*features, target]
-    mom = grouped_moments(df, by, features, target)
-    key_fields = [f for f in mom.schema.fields if f.name in by]
+    slots = gram_partials(complete_rows(df, features, target), cols, by)
+    key_fields = [f for f in slots.schema.fields if f.name in by]
     schema = T.StructType([*key_fields, T.StructField("term", T.StringType()),
                            T.StructField("coef", T.DoubleType()), T.StructField("p", T.DoubleType()),
                            T.StructField("n", T.LongType())])
@@ -321,13 +302,11 @@ def grouped_ols(df: DataFrame, by: Sequence[str], features: Sequence[str], targe
     def solve(pdf):
         import pandas as pd
 
-        out = []
-        for _, row in pdf.iterrows():
-            m = moments_from_row({k: (None if pd.isna(v) else v) for k, v in row.items()}, cols)
-            fit = ols_from_moments(m, features, intercept)
-            for term in fit.terms:
-                out.append({**{b: row[b] for b in by}, "term": term, "coef": fit.coef[term],
-                            "p": fit.p[term], "n": m.n})
-        return pd.DataFrame(out, columns=[f.name for f in schema.fields])
+        values = dict(zip(pdf["slot"].astype(int), pdf["value"].astype(float)))
+        n, sums, cross = unpack(values, len(cols))
+        fit = ols_from_moments(moments_from_gram(cols, n, sums, cross), features, intercept)
+        key = {b: pdf[b].iloc[0] for b in by}
+        rows = [{**key, "term": t, "coef": fit.coef[t], "p": fit.p[t], "n": n} for t in fit.terms]
+        return pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
-    return mom.groupBy(*by).applyInPandas(solve, schema)
+    return slots.groupBy(*by).applyInPandas(solve, schema)

@@ -7,7 +7,7 @@ Each is a plain DataFrame composition.  Notes on their physical plans:
   holding a third of the rows) ships only its top ``n`` per map partition.
 * ``pivot_sum`` takes the category domain explicitly, which turns the pivot
   into one hash aggregation of conditional sums with map-side partials.
-* ``lookup`` broadcasts the dimension only after checking its row count.
+* ``lookup`` leaves the broadcast decision to the planner's size check.
 """
 
 from __future__ import annotations
@@ -87,11 +87,15 @@ def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return df
 
 
-def lookup(df: DataFrame, dim: DataFrame, key: str, value: str, alias: str | None = None,
-           broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Left join a dimension on ``key``; an unknown key gives NULL."""
+def lookup(df: DataFrame, dim: DataFrame, key: str, value: str, alias: str | None = None) -> DataFrame:
+    """Left join a dimension on ``key``; an unknown key gives NULL.
+
+    No hint is given: the planner broadcasts the dimension when its measured
+    size is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive
+    execution re-checks it at run time) and shuffles both sides otherwise.
+    """
     small = dim.select(key, F.col(value).alias(alias or value))
-    return df.join(checked_broadcast(small, broadcast_limit), key, "left")
+    return df.join(small, key, "left")
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], value: str, order: Sequence[str],
