@@ -17,7 +17,7 @@ from mixlens.operators.relational import union_slices
 from mixlens.plans.common import NATURAL_KEYS
 from mixlens.presets import BASE, FAMILIES, GROUP, MIXED_ADVANCED, MIXED_OPPONENT, MIXED_SCORING, PLAYER_KEY
 from mixlens.presets import PLAY_TYPES, SEASON_TYPES, TEAM_KEY
-from mixlens.sources.store import store_root, write_and_reload, write_table
+from mixlens.sources.store import dataset_store, write_and_reload, write_table
 from mixlens.sources.tables import read_table
 
 PLAYER_FEEDS = (BASE, *FAMILIES)
@@ -26,14 +26,14 @@ PLAYER_FEEDS = (BASE, *FAMILIES)
 def player_rows_latest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The Base player feed resolved to one current row per natural key, stored by season and type."""
     current = latest_rows(read_table(spark, root, BASE), PLAYER_KEY)
-    path = f"{store or store_root(spark)}/curated/{BASE}"
+    path = f"{store or dataset_store(spark, root)}/curated/{BASE}"
     return write_and_reload(spark, current, path, partition_by=GROUP)
 
 
 def team_rows_latest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The team totals feed resolved to one current row per team, season and type, stored by season."""
     current = latest_rows(read_table(spark, root, "team_seasons"), TEAM_KEY)
-    path = f"{store or store_root(spark)}/curated/team_seasons"
+    path = f"{store or dataset_store(spark, root)}/curated/team_seasons"
     stored = write_and_reload(spark, current, path, partition_by=("season",))
     return stored.select("season", "season_type", "team_id", "team_name", "gp", "w", "l",
                          "off_rating", "def_rating", "net_rating", "loaded_at")
@@ -44,7 +44,7 @@ def family_rows_latest(spark: SparkSession, root: str, store: str | None = None)
 
     Each feed's current rows are written as their own curated table.
     """
-    base = store or store_root(spark)
+    base = store or dataset_store(spark, root)
     reports = []
     for table in PLAYER_FEEDS:
         df = read_table(spark, root, table)
@@ -103,7 +103,7 @@ def feed_validation(spark: SparkSession, root: str, store: str | None = None) ->
     Each feed is scanned once: the rule flags are one projection, followed
     by the writes of the quarantined and the passed rows and one count.
     """
-    base = store or store_root(spark)
+    base = store or dataset_store(spark, root)
     counts = []
     for table in VALIDATED:
         df = read_table(spark, root, table)
@@ -180,3 +180,19 @@ __all__ = [
     "player_rows_latest", "team_rows_latest", "family_rows_latest", "feed_validation",
     "family_coverage", "required_columns_check", "column_presence", "NATURAL_KEYS",
 ]
+
+
+def feed_upsert_latest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The Base feed merged delivery by delivery into a curated table by natural key.
+
+    Delivery files of the Base feed under ``root`` are consumed as a stream;
+    a rerun with the same store consumes only files it has not seen.
+    """
+    from mixlens.streaming.upsert import upsert_stream
+
+    base = f"{store or dataset_store(spark, root)}/streams/{BASE}"
+    schema = read_table(spark, root, BASE).schema
+    table = upsert_stream(spark, root, schema, f"{base}/table", f"{base}/_checkpoint", PLAYER_KEY,
+                          glob=f"{BASE}*.parquet")
+    return table.select("season", "season_type", "player_id", "team_id", "player_name", "gp", "min", "pts",
+                        "loaded_at")

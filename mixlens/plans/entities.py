@@ -21,7 +21,7 @@ from mixlens.plans.common import current_rows
 from mixlens.presets import (ADVANCED_RATE_STATS, BASE, BASE_RATE_STATS, FAMILIES, GROUP, MISC_RATE_STATS,
                              MIXED_ADVANCED, MIXED_FEATURES, MIXED_OPPONENT, MIXED_SCORING, MIXED_USAGE,
                              PLAYER_KEY, REGULAR, SEASON, STAT_WEIGHTS, USAGE_WEIGHTS, WEIGHTED_STATS)
-from mixlens.sources.store import csv_sink, store_root, write_and_reload
+from mixlens.sources.store import csv_sink, dataset_store, write_and_reload
 
 IDS = ("player_id", "team_id")
 WIDE_RATES = (*BASE_RATE_STATS, *[f"{c}_misc" for c in MISC_RATE_STATS],
@@ -66,7 +66,7 @@ def wide_player_table(spark: SparkSession, root: str, season: str = SEASON,
                       season_type: str = REGULAR, store: str | None = None) -> DataFrame:
     """The wide player-season table, stored partitioned by season and type."""
     wide = wide_table(spark, root, season, season_type)
-    path = f"{store or store_root(spark)}/wide/player_season"
+    path = f"{store or dataset_store(spark, root)}/wide/player_season"
     stored = write_and_reload(spark, wide, path, partition_by=GROUP)
     return stored.where((F.col("season") == season) & (F.col("season_type") == season_type)).select(*WIDE_OUTPUT)
 
@@ -77,7 +77,7 @@ def wide_table_export(spark: SparkSession, root: str, season: str = SEASON,
     wide = wide_table(spark, root, season, season_type)
     export = wide.select(*GROUP, "player_id", "player_name", "team_id", "team_abbreviation", "gp", "min",
                          *[_rate_name(c) for c in WIDE_RATES])
-    path = f"{store or store_root(spark)}/exports/wide_player_table"
+    path = f"{store or dataset_store(spark, root)}/exports/wide_player_table"
     csv_sink(export, path, partition_by=GROUP)
     schema = export.drop(*GROUP).schema
     back = (spark.read.option("header", True).option("escape", '"').schema(schema)

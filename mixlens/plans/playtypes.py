@@ -26,7 +26,7 @@ from mixlens.operators.regression import (LinearFit, backward_eliminate, coeffic
 from mixlens.operators.relational import pivot_sum
 from mixlens.plans.common import current_rows
 from mixlens.presets import ALL_SHARES, GROUP, OFFENSIVE_SHARES, PLAY_TYPES, RATING_TARGETS, REGULAR, SEASON, SIDES
-from mixlens.sources.store import load_or_create, result_sink, store_root
+from mixlens.sources.store import dataset_store, load_or_create, result_sink
 from mixlens.sources.tables import read_slice
 
 CATEGORIES = tuple(f"{p.lower()}_{s.lower()}" for s in SIDES for p in PLAY_TYPES)
@@ -200,7 +200,7 @@ def offense_model_by_season(spark: SparkSession, root: str) -> DataFrame:
 def stored_share_matrix(spark: SparkSession, root: str, season: str = SEASON, season_type: str = REGULAR,
                         store: str | None = None) -> DataFrame:
     """The stored long share matrix if a complete copy exists, else built, stored and returned."""
-    path = f"{store or store_root(spark)}/share_matrix/season={season}/season_type={season_type}"
+    path = f"{store or dataset_store(spark, root)}/share_matrix/season={season}/season_type={season_type}"
 
     def build() -> DataFrame:
         matrix = share_matrix(slice_rows(spark, root, season, season_type))
@@ -229,7 +229,7 @@ def study_results_store(spark: SparkSession, root: str, season: str = SEASON, se
     sections = _study_sections(spark, design, "off_rating")
     sections.pop("_fits")
     run = f"off_rating/{season_type}/{season}"
-    report = result_sink(spark, sections, f"{store or store_root(spark)}/studies", run)
+    report = result_sink(spark, sections, f"{store or dataset_store(spark, root)}/studies", run)
     out = spark.createDataFrame(report.collect(), "run string, section string, rows bigint")
     design.unpersist()
     return out
@@ -243,7 +243,7 @@ def category_mix_study(spark: SparkSession, root: str, season: str = SEASON, sea
     coefficients, fit statistics, predictions and share correlations are
     stored under the run key ``<target>/<season type>/<season>``.
     """
-    base = store or store_root(spark)
+    base = store or dataset_store(spark, root)
     long = stored_share_matrix(spark, root, season, season_type, base)
     matrix = pivot_sum(long, ("team_id",), "category", "share", CATEGORIES, fill=0.0, agg="max")
     outcome = current_rows(spark, root, "team_seasons", season, season_type,

@@ -40,6 +40,19 @@ def store_root(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/mixlens-store"
 
 
+def dataset_store(spark: SparkSession, root: str) -> str:
+    """Store folder for tables derived from the feeds under ``root``.
+
+    Each source folder gets its own subfolder (named by a hash of its path),
+    so tables built from different sources never mix and a stored copy is
+    only reused for the source it was built from.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{store_root(spark)}/{tag}"
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -109,7 +122,7 @@ def result_sink(
 
 def csv_sink(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Headed delimited text export, one folder of part files per partition value."""
-    writer = df.write.mode("overwrite").option("header", True)
+    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.csv(path)
