@@ -65,6 +65,7 @@ QUERIES = {
     "residual_density": playtypes.residual_density,
     "calibration_line": playtypes.calibration_line,
     "offense_model_by_season": playtypes.offense_model_by_season,
+    "rating_models_by_season": playtypes.rating_models_by_season,
     "stored_share_matrix": playtypes.stored_share_matrix,
     "study_results_store": playtypes.study_results_store,
     "category_mix_study": playtypes.category_mix_study,

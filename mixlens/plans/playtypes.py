@@ -261,3 +261,23 @@ def category_mix_study(spark: SparkSession, root: str, season: str = SEASON, sea
             rows += [(target, model, term, fit.coef[term], fit.p[term]) for term in fit.terms]
     design.unpersist()
     return spark.createDataFrame(rows, "target string, model string, term string, coef double, p double")
+
+
+def rating_models_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """The full model of each rating on its play-type shares, fitted per season and type.
+
+    One pass builds every season's share matrix; each (target, season, type)
+    fit is solved from its own Gram matrix in a grouped pandas function.
+    """
+    matrix = share_matrix(slice_rows(spark, root), by=(*GROUP, "team_id"))
+    ratings = current_rows(spark, root, "team_seasons", cols=("off_rating", "def_rating", "net_rating"))
+    design = matrix.join(ratings.select(*GROUP, "team_id", "off_rating", "def_rating", "net_rating"),
+                         [*GROUP, "team_id"], "inner")
+    fits = []
+    for target, features in RATING_TARGETS:
+        fits.append(grouped_ols(design, GROUP, features, target, intercept=True)
+                    .select(F.lit(target).alias("target"), "*"))
+    out = fits[0]
+    for f in fits[1:]:
+        out = out.unionByName(f)
+    return out
