@@ -21,18 +21,18 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: str = "loaded_at") ->
     """One row per ``keys``: the row with the greatest ``order``; columns and values untouched.
 
     Rows that share the key and ``order`` are copies, so the pick among them
-    does not matter.  ``max_by`` over a struct of the other columns keeps the
-    values exactly as delivered (NaN stays NaN, NULL stays NULL).
+    does not matter, but it is fixed.  The maximum of a struct of the row keeps
+    the values exactly as delivered (NaN stays NaN, NULL stays NULL).
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     payload = [c for c in rest if c != order]
-    packed = (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in payload]), F.col(order)).alias("_row"),
-             F.max(order).alias(order))
-    )
-    return packed.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload], order).select(*df.columns)
+    # The greatest (order, payload...) struct: the latest delivery, and among rows that
+    # share it a fixed pick, so a recomputed task always yields the same row.
+    packed = df.groupBy(*keys).agg(F.max(F.struct(F.col(order).alias("_o"),
+                                                  *[F.col(c) for c in payload])).alias("_row"))
+    return packed.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload],
+                         F.col("_row._o").alias(order)).select(*df.columns)
 
 
 def delivery_report(df: DataFrame, keys: Sequence[str], order: str = "loaded_at",
