@@ -254,3 +254,15 @@ def pair_points(df: DataFrame, pairs: Sequence[tuple[str, str, str]], ids: Seque
         F.struct(F.lit(name).alias("pair"), nan_to_null(x).alias("x"), nan_to_null(y).alias("y"))
         for name, x, y in pairs
     ]))).select("pair", *ids, "x", "y", segment)
+
+
+def dataset_summary(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
+    """Row count, distinct groups, feature count and the exact median of each column, one row per column."""
+    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_distinct(group).alias("_groups")]
+    aggs += [F.median(nan_to_null(c)).alias(f"_m_{c}") for c in cols]
+    wide = df.agg(*aggs)
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col("_rows").cast("bigint").alias("rows"),
+                 F.col("_groups").cast("bigint").alias("teams"), F.lit(len(cols)).alias("features"),
+                 F.col(f"_m_{c}").cast("double").alias("median"))
+        for c in cols])))

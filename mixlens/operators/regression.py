@@ -310,3 +310,12 @@ def grouped_ols(df: DataFrame, by: Sequence[str], features: Sequence[str], targe
         return pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
     return slots.groupBy(*by).applyInPandas(solve, schema)
+
+
+def prediction_table(df: DataFrame, key: Sequence[str], actual: str, predicted: str,
+                     places: int = 2) -> DataFrame:
+    """``key..., actual, predicted`` rounded half to even, and ``residual = actual - predicted`` unrounded."""
+    from mixlens.functions.columns import round_half_even
+
+    return df.select(*key, F.col(actual).alias("actual"), round_half_even(predicted, places).alias("predicted"),
+                     (F.col(actual) - F.col(predicted)).alias("residual"))

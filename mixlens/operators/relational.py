@@ -17,9 +17,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def suffix_columns(df: DataFrame, suffix: str, keep: Iterable[str]) -> DataFrame:
     """Suffix every column not in ``keep`` with ``_<suffix>``."""
     keep = set(keep)
@@ -80,13 +77,6 @@ def exposure_long(df: DataFrame, group: Sequence[str], segment: str, value: str
     return wide.select(*group, stacked)
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its row count is at most ``limit``; else ``df`` for a shuffle join."""
-    if df.count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def lookup(df: DataFrame, dim: DataFrame, key: str, value: str, alias: str | None = None) -> DataFrame:
     """Left join a dimension on ``key``; an unknown key gives NULL.
 
@@ -144,3 +134,18 @@ def ordered_position(df: DataFrame, value: str, by: Sequence[str] = (), tiebreak
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     w = Window.partitionBy(*by).orderBy(order, *[F.col(c).asc() for c in tiebreak])
     return df.withColumn(out, F.row_number().over(w).cast("int"))
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Align one source's column names with another's."""
+    return df.withColumnsRenamed(mapping)
+
+
+def attach_outcome(features: DataFrame, outcomes: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Add group outcomes to feature rows: ``left`` keeps every feature row, ``inner`` drops unmatched ones."""
+    return features.join(outcomes, list(key), how)
+
+
+def best_by_score(df: DataFrame, score: str, order: Sequence[str] = (), n: int = 1) -> DataFrame:
+    """The ``n`` candidates with the highest score (NULLs last); ties go to the first in ``order``."""
+    return df.orderBy(F.col(score).desc_nulls_last(), *[F.col(c).asc() for c in order]).limit(n)

@@ -24,18 +24,22 @@ from mixlens.operators.profile import (approx_quantile_thresholds, correlation_m
 from mixlens.operators.relational import exposure_long, lookup, pivot_sum
 from mixlens.operators.rules import collapse_labels, explode_labels, threshold_labels
 from mixlens.plans.common import current_rows, team_outcomes
-from mixlens.presets import (ARCHETYPE_COMBOS, ARCHETYPE_RULES, ARCHETYPES, DEFAULT_LABEL, GROUP,
-                             PROFILE_SHARES, REGULAR, SCATTER_PAIRS, SEASON, THRESHOLD_SHARES)
+from mixlens.presets import (ARCHETYPE_COMBOS, ARCHETYPE_RULES, ARCHETYPES, DEFAULT_LABEL, DISCRIMINANT_SHARES,
+                             FILLED_SHARES, GROUP, PROFILE_SHARES, REGULAR, SCATTER_PAIRS, SEASON, THRESHOLD_SHARES)
 from mixlens.sources.tables import read_table
 
 RULE_SHARES = tuple(dict.fromkeys(c for _, cols in ARCHETYPE_RULES for c in cols))
 EXPOSURE_COLUMNS = tuple(sanitize_label(a) for a in ARCHETYPES)
 
 
+USAGE_COLUMNS = tuple(dict.fromkeys(("min", *THRESHOLD_SHARES, *PROFILE_SHARES, *DISCRIMINANT_SHARES,
+                                      *FILLED_SHARES)))
+
+
 def usage_rows(spark: SparkSession, root: str, season: str | None = SEASON,
                season_type: str | None = REGULAR) -> DataFrame:
-    """Current usage rows of one season and type (``None`` for all)."""
-    return current_rows(spark, root, "player_usage", season, season_type)
+    """Current usage rows of one season and type (``None`` for all), narrowed to the shares used."""
+    return current_rows(spark, root, "player_usage", season, season_type, cols=USAGE_COLUMNS)
 
 
 def label_archetypes(usage: DataFrame, q: float = 0.75) -> DataFrame:
@@ -155,8 +159,6 @@ def feature_correlation_matrix(spark: SparkSession, root: str, season: str = SEA
 
 def usage_features_filled(spark: SparkSession, root: str) -> DataFrame:
     """Usage share features of all seasons with every missing or NaN value replaced by 0."""
-    from mixlens.presets import FILLED_SHARES
-
     usage = usage_rows(spark, root, None, None)
     return usage.select("season", "season_type", "player_id", "team_id",
                         *[F.coalesce(nan_to_null(c), F.lit(0.0)).alias(c) for c in FILLED_SHARES])

@@ -29,6 +29,10 @@ def current_rows(spark: SparkSession, root: str, table: str, season: str | None
     """
     df = read_slice(spark, root, table, season=season, season_type=season_type)
     keys = NATURAL_KEYS[table]
+    # Keys are never null in the feeds; stating it keeps every branch built on these rows
+    # identical, so the planner reuses one shuffle instead of repeating it.
+    for k in keys:
+        df = df.where(F.col(k).isNotNull())
     if cols is not None:
         wanted = [*keys, *[c for c in cols if c not in keys and c != "loaded_at"], "loaded_at"]
         df = df.select(*wanted)
@@ -38,9 +42,6 @@ def current_rows(spark: SparkSession, root: str, table: str, season: str | None
 def team_outcomes(spark: SparkSession, root: str, season: str | None = None,
                   season_type: str | None = None, cols: tuple[str, ...] = ("w",)) -> DataFrame:
     """``season, season_type, team_id`` and outcome columns of the current team rows."""
-    teams = current_rows(spark, root, "team_seasons", season, season_type)
+    teams = current_rows(spark, root, "team_seasons", season, season_type, cols=cols)
     return teams.select("season", "season_type", "team_id", *cols)
 
-
-def with_group(df: DataFrame, season: str, season_type: str) -> DataFrame:
-    return df.withColumn("season", F.lit(season)).withColumn("season_type", F.lit(season_type))

@@ -14,7 +14,6 @@ from pyspark.sql.types import NumericType
 
 from mixlens.operators.dedup import delivery_report, latest_rows
 from mixlens.operators.relational import union_slices
-from mixlens.plans.common import NATURAL_KEYS
 from mixlens.presets import BASE, FAMILIES, GROUP, MIXED_ADVANCED, MIXED_OPPONENT, MIXED_SCORING, PLAYER_KEY
 from mixlens.presets import PLAY_TYPES, SEASON_TYPES, TEAM_KEY
 from mixlens.sources.store import dataset_store, write_and_reload, write_table
@@ -56,9 +55,6 @@ def family_rows_latest(spark: SparkSession, root: str, store: str | None = None)
 
 # Validation -----------------------------------------------------------------
 
-_SHARE_TABLES = {"player_usage": None, "team_playtypes": ("poss_pct",)}
-
-
 def _share_columns(df: DataFrame, table: str) -> list[str]:
     if table == "player_usage":
         return [c for c in df.columns if c.startswith("pct_") or c == "usg_pct"]
@@ -178,7 +174,7 @@ def required_columns_check(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [
     "player_rows_latest", "team_rows_latest", "family_rows_latest", "feed_validation",
-    "family_coverage", "required_columns_check", "column_presence", "NATURAL_KEYS",
+    "family_coverage", "required_columns_check", "column_presence", "feed_upsert_latest",
 ]
 
 

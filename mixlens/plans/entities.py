@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.columns import guarded_rate, nan_to_null, plain_rate, zero_fill
 from mixlens.operators.features import fill_zero, minmax_scale, minmax_scale_subset, weight_features
-from mixlens.operators.profile import box_stats
+from mixlens.operators.profile import box_stats, dataset_summary as summarize
 from mixlens.operators.relational import join_families, suffix_columns, top_n_per_group
 from mixlens.plans.common import current_rows
 from mixlens.presets import (ADVANCED_RATE_STATS, BASE, BASE_RATE_STATS, FAMILIES, GROUP, MISC_RATE_STATS,
@@ -120,15 +120,7 @@ def dataset_summary(spark: SparkSession, root: str, season: str = SEASON,
                     season_type: str = REGULAR) -> DataFrame:
     """Rows, distinct teams, feature count and exact median of each weighted rate of the wide table."""
     wide = wide_table(spark, root, season, season_type)
-    cols = [f"{s}_avg" for s in WEIGHTED_STATS]
-    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_distinct("team_id").alias("_teams")]
-    aggs += [F.median(c).alias(f"_m_{c}") for c in cols]
-    row = wide.agg(*aggs)
-    return row.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col("_rows").cast("bigint").alias("rows"),
-                 F.col("_teams").cast("bigint").alias("teams"), F.lit(len(cols)).alias("features"),
-                 F.col(f"_m_{c}").cast("double").alias("median"))
-        for c in cols])))
+    return summarize(wide, "team_id", [f"{s}_avg" for s in WEIGHTED_STATS])
 
 
 def top_ten_rates(spark: SparkSession, root: str, season: str = SEASON,

@@ -17,15 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.functions.columns import category_key, round_half_even, to_percent
+from mixlens.functions.columns import to_percent
 from mixlens.operators.dedup import latest_rows
 from mixlens.operators.profile import calibration_line as calibration, correlation_matrix, gaussian_density
 from mixlens.operators.profile import histogram
 from mixlens.operators.regression import (LinearFit, backward_eliminate, coefficient_table, complete_rows,
-                                          fit_metrics, grouped_ols, moments, with_prediction)
+                                          fit_metrics, grouped_ols, moments, prediction_table, with_prediction)
 from mixlens.operators.relational import pivot_sum
 from mixlens.plans.common import current_rows
-from mixlens.presets import ALL_SHARES, GROUP, OFFENSIVE_SHARES, PLAY_TYPES, RATING_TARGETS, REGULAR, SEASON, SIDES
+from mixlens.presets import GROUP, OFFENSIVE_SHARES, PLAY_TYPES, RATING_TARGETS, REGULAR, SEASON, SIDES
 from mixlens.sources.store import dataset_store, load_or_create, result_sink
 from mixlens.sources.tables import read_slice
 
@@ -150,9 +150,7 @@ def playtype_model_fit_stats(spark: SparkSession, root: str, season: str = SEASO
 
 def _offense_predictions(design: DataFrame, fit: LinearFit) -> DataFrame:
     rows = complete_rows(design, fit.features, "off_rating")
-    pred = with_prediction(rows, fit, "off_rating")
-    return pred.select("team_id", F.col("off_rating").alias("actual"),
-                       round_half_even("fitted", 2).alias("predicted"), "residual")
+    return prediction_table(with_prediction(rows, fit, "off_rating"), ("team_id",), "off_rating", "fitted")
 
 
 def playtype_predictions(spark: SparkSession, root: str, season: str = SEASON,
@@ -216,8 +214,7 @@ def _study_sections(spark, design: DataFrame, target: str) -> dict[str, DataFram
     coefs = coefficient_table(spark, [("full", full), ("reduced", reduced)])
     stats = _stats_frame(spark, _stats_rows(design, target, [("full", full), ("reduced", reduced)]))
     rows = complete_rows(design, reduced.features, target)
-    preds = with_prediction(rows, reduced, target).select(
-        "team_id", F.col(target).alias("actual"), round_half_even("fitted", 2).alias("predicted"), "residual")
+    preds = prediction_table(with_prediction(rows, reduced, target), ("team_id",), target, "fitted")
     return {"coefficients": coefs, "fit_stats": stats, "predictions": preds,
             "_fits": (full, reduced)}
 
