@@ -36,13 +36,7 @@ def quantile_thresholds(df: DataFrame, cols: Sequence[str], q: float = 0.75,
     Output: ``by..., feature, threshold, n``; ``threshold`` is NULL when the
     column has no value.
     """
-    aggs = []
-    for c in cols:
-        v = nan_to_null(c)
-        aggs += [F.percentile(v, q).alias(f"_q_{c}"), F.count(v).alias(f"_n_{c}")]
-    wide = df.groupBy(*by).agg(*aggs)
-    return wide.select(*by, _stack([(c, {"threshold": F.col(f"_q_{c}").cast("double"),
-                                         "n": F.col(f"_n_{c}").cast("bigint")}) for c in cols]))
+    return grouped_quantiles(df, cols, [q], by).select(*by, "feature", "threshold", "n")
 
 
 def approx_quantile_thresholds(df: DataFrame, cols: Sequence[str], q: float = 0.75,
@@ -65,7 +59,9 @@ def approx_quantile_thresholds(df: DataFrame, cols: Sequence[str], q: float = 0.
 def quantile_columns(df: DataFrame, cols: Sequence[str], q: float = 0.75,
                      by: Sequence[str] = (), prefix: str = "_t_") -> DataFrame:
     """The thresholds of :func:`quantile_thresholds` as one row per group, one column each."""
-    return df.groupBy(*by).agg(*[F.percentile(nan_to_null(c), q).alias(f"{prefix}{c}") for c in cols])
+    long = quantile_thresholds(df, cols, q, by)
+    return long.groupBy(*by).agg(*[F.max(F.when(F.col("feature") == c, F.col("threshold"))).alias(f"{prefix}{c}")
+                                   for c in cols])
 
 
 def _pair_corr(a: str | Column, b: str | Column) -> Column:
@@ -124,10 +120,11 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), nan_to_null(c).alias("value")) for c in cols
     ]))).where(F.col("value").isNotNull())
-    quart = long.groupBy("feature").agg(
-        F.percentile("value", 0.25).alias("q1"),
-        F.percentile("value", 0.5).alias("median"),
-        F.percentile("value", 0.75).alias("q3"),
+    qs = grouped_quantiles(df, cols, [0.25, 0.5, 0.75])
+    quart = qs.groupBy("feature").agg(
+        F.max(F.when(F.col("q") == 0.25, F.col("threshold"))).alias("q1"),
+        F.max(F.when(F.col("q") == 0.5, F.col("threshold"))).alias("median"),
+        F.max(F.when(F.col("q") == 0.75, F.col("threshold"))).alias("q3"),
     ).withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
      .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     # One row per feature: a broadcast of a model-sized table on an equi-join key.
@@ -220,13 +217,8 @@ def segment_medians(df: DataFrame, segment: str, cols: Sequence[str],
                     by: Sequence[str] = ()) -> DataFrame:
     """Exact median and non-null count of each column per segment (NULL and NaN skipped)."""
     keys = [*by, segment]
-    aggs = []
-    for c in cols:
-        v = nan_to_null(c)
-        aggs += [F.median(v).alias(f"_m_{c}"), F.count(v).alias(f"_n_{c}")]
-    wide = df.where(F.col(segment).isNotNull()).groupBy(*keys).agg(*aggs)
-    return wide.select(*keys, _stack([(c, {"median": F.col(f"_m_{c}").cast("double"),
-                                           "n": F.col(f"_n_{c}").cast("bigint")}) for c in cols]))
+    med = grouped_quantiles(df.where(F.col(segment).isNotNull()), cols, [0.5], keys)
+    return med.select(*keys, "feature", F.col("threshold").alias("median"), "n")
 
 
 def segment_sizes(df: DataFrame, segment: str, by: Sequence[str] = (),
@@ -258,11 +250,40 @@ def pair_points(df: DataFrame, pairs: Sequence[tuple[str, str, str]], ids: Seque
 
 def dataset_summary(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
     """Row count, distinct groups, feature count and the exact median of each column, one row per column."""
-    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_distinct(group).alias("_groups")]
-    aggs += [F.median(nan_to_null(c)).alias(f"_m_{c}") for c in cols]
-    wide = df.agg(*aggs)
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col("_rows").cast("bigint").alias("rows"),
-                 F.col("_groups").cast("bigint").alias("teams"), F.lit(len(cols)).alias("features"),
-                 F.col(f"_m_{c}").cast("double").alias("median"))
-        for c in cols])))
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(group).alias("teams"))
+    med = grouped_quantiles(df, cols, [0.5]).select("feature", F.col("threshold").alias("median"))
+    # Both sides are one row per feature or a single row; the join key is a constant.
+    joined = med.withColumn("_k", F.lit(1)).join(counts.withColumn("_k", F.lit(1)), "_k")
+    return joined.select("feature", F.col("rows").cast("bigint"), F.col("teams").cast("bigint"),
+                         F.lit(len(cols)).alias("features"), F.col("median").cast("double"))
+
+
+EXACT_BUFFER_LIMIT = 1_000_000
+
+
+def _largest_group(df: DataFrame, by: Sequence[str]) -> int:
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else df.select(F.count(F.lit(1)).alias("_n"))
+    row = sizes.agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
+
+def grouped_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], by: Sequence[str] = (),
+                      buffer_limit: int = EXACT_BUFFER_LIMIT) -> DataFrame:
+    """Exact quantiles ``(by..., feature, q, threshold, n)``, NULL and NaN skipped, linear interpolation.
+
+    When the largest group has at most ``buffer_limit`` rows, Spark's exact
+    ``percentile`` (one value buffer per group and column) is used; beyond
+    that, :func:`exact_quantiles`, whose memory per group is bounded.
+    """
+    by, cols, qs = list(by), list(cols), list(qs)
+    if _largest_group(df, by) > buffer_limit:
+        return exact_quantiles(df, cols, qs, by)
+    aggs = []
+    for c in cols:
+        v = nan_to_null(c)
+        aggs += [F.percentile(v, qs).alias(f"_q_{c}"), F.count(v).alias(f"_n_{c}")]
+    wide = df.groupBy(*by).agg(*aggs)
+    return wide.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.lit(q).alias("q"),
+                 F.col(f"_q_{c}")[i].cast("double").alias("threshold"), F.col(f"_n_{c}").cast("bigint").alias("n"))
+        for c in cols for i, q in enumerate(qs)])))

@@ -250,3 +250,30 @@ def test_ward_on_duplicates_matches_unweighted(spark):
     raw = cut_tree(8, merge_sequence(np.array([[r[1]] for r in rows]), np.ones(8), "ward", "euclidean"), 3)
     pairs = {(seg[i], raw[i]) for i in range(8)}
     assert len(pairs) == 3
+
+
+def test_bounded_exact_quantiles_equal_percentile(spark, odd):
+    from mixlens.operators.profile import grouped_quantiles
+    from mixlens.plans.archetypes import RULE_SHARES, usage_rows
+
+    usage = usage_rows(spark, odd, None, None)
+    by = ["season", "season_type"]
+    fast = grouped_quantiles(usage, RULE_SHARES, [0.25, 0.75], by)
+    bounded = grouped_quantiles(usage, RULE_SHARES, [0.25, 0.75], by, buffer_limit=0)
+    key = lambda r: (r["season"], r["season_type"], r["feature"], r["q"])
+    want = {key(r): r["threshold"] for r in fast.collect()}
+    got = {key(r): r["threshold"] for r in bounded.collect()}
+    assert want.keys() == got.keys()
+    for k, v in want.items():
+        assert (v is None and got[k] is None) or got[k] == pytest.approx(v, abs=1e-12)
+
+
+def test_bounded_quantiles_with_heavy_ties(spark):
+    from mixlens.operators.profile import exact_quantiles
+
+    # Most values repeat one number; the order statistics sit at the edge of the bracket.
+    df = spark.createDataFrame([(0.0,)] * 50 + [(1.0,)] * 3 + [(2.0,)], "a double")
+    got = {r["q"]: r["threshold"] for r in exact_quantiles(df, ["a"], [0.5, 0.99, 1.0]).collect()}
+    values = np.array([0.0] * 50 + [1.0] * 3 + [2.0])
+    for q, v in got.items():
+        assert v == pytest.approx(float(np.quantile(values, q)))
