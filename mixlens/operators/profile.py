@@ -250,12 +250,11 @@ def pair_points(df: DataFrame, pairs: Sequence[tuple[str, str, str]], ids: Seque
 
 def dataset_summary(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
     """Row count, distinct groups, feature count and the exact median of each column, one row per column."""
-    counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(group).alias("teams"))
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(group).alias("teams")).first()
     med = grouped_quantiles(df, cols, [0.5]).select("feature", F.col("threshold").alias("median"))
-    # Both sides are one row per feature or a single row; the join key is a constant.
-    joined = med.withColumn("_k", F.lit(1)).join(counts.withColumn("_k", F.lit(1)), "_k")
-    return joined.select("feature", F.col("rows").cast("bigint"), F.col("teams").cast("bigint"),
-                         F.lit(len(cols)).alias("features"), F.col("median").cast("double"))
+    return med.select("feature", F.lit(int(counts["rows"])).cast("bigint").alias("rows"),
+                      F.lit(int(counts["teams"])).cast("bigint").alias("teams"),
+                      F.lit(len(cols)).alias("features"), F.col("median").cast("double"))
 
 
 EXACT_BUFFER_LIMIT = 1_000_000
@@ -287,3 +286,63 @@ def grouped_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], b
         F.struct(F.lit(c).alias("feature"), F.lit(q).alias("q"),
                  F.col(f"_q_{c}")[i].cast("double").alias("threshold"), F.col(f"_n_{c}").cast("bigint").alias("n"))
         for c in cols for i, q in enumerate(qs)])))
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], by: Sequence[str] = (),
+                    accuracy: int = 10_000) -> DataFrame:
+    """Exact linear-interpolated quantiles with memory bounded per group.
+
+    ``percentile`` would hold every distinct value of a group in one reducer.
+    Instead a ``percentile_approx`` sketch brackets each target rank: the true
+    rank of a sketch value is within ``n / accuracy`` of the one asked, so the
+    values between the sketches at ``q -/+ 4 / accuracy`` (and the nearest
+    value on either side of them) contain the order statistics at ``floor``
+    and ``ceil`` of ``q * (n - 1)``.  Only the distinct values inside the
+    bracket are counted, with how many values lie below it, and a window over
+    that small set gives each value's ranks.  Output: ``by..., feature, q,
+    threshold, n``.
+    """
+    from pyspark.sql import Window
+
+    by, cols, qs = list(by), list(cols), list(qs)
+    margin = 4.0 / accuracy
+    long = df.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), nan_to_null(c).alias("v")) for c in cols]))).where(
+        F.col("v").isNotNull())
+    keys = [*by, "feature"]
+    probs = sorted({p for q in qs for p in (max(0.0, q - margin), min(1.0, q + margin))})
+    sketch = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                     F.percentile_approx("v", probs, accuracy).alias("_s"))
+    brackets = sketch.select(*keys, "n", F.inline(F.array(*[
+        F.struct(F.lit(q).alias("q"),
+                 F.col("_s")[probs.index(max(0.0, q - margin))].alias("lo"),
+                 F.col("_s")[probs.index(min(1.0, q + margin))].alias("hi")) for q in qs])))
+    # One row per group, feature and quantile: bounded by the groups, so it is broadcast.
+    tagged = long.join(F.broadcast(brackets), keys, "inner")
+    inside_cond = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
+    edges = tagged.groupBy(*keys, "q").agg(
+        F.count_if(F.col("v") < F.col("lo")).alias("_below"),
+        F.count_if(inside_cond).alias("_inside"),
+        F.max(F.when(F.col("v") < F.col("lo"), F.col("v"))).alias("_prev"),
+        F.min(F.when(F.col("v") > F.col("hi"), F.col("v"))).alias("_next"))
+    inside = tagged.where(inside_cond).groupBy(*keys, "q", "v").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys, "q").orderBy("v")
+    ranked = (inside.join(edges, [*keys, "q"], "inner")
+              .withColumn("_end", F.col("_below") + F.sum("_c").over(w))
+              .select(*keys, "q", "v", (F.col("_end") - F.col("_c")).alias("_start"), "_end"))
+    # The values next to the bracket hold the ranks just outside it.
+    prev = edges.where(F.col("_prev").isNotNull()).select(
+        *keys, "q", F.col("_prev").alias("v"), (F.col("_below") - 1).alias("_start"), F.col("_below").alias("_end"))
+    nxt = edges.where(F.col("_next").isNotNull()).select(
+        *keys, "q", F.col("_next").alias("v"), (F.col("_below") + F.col("_inside")).alias("_start"),
+        (F.col("_below") + F.col("_inside") + 1).alias("_end"))
+    candidates = ranked.unionByName(prev).unionByName(nxt)
+    target = candidates.join(brackets.select(*keys, "q", "n"), [*keys, "q"], "inner").withColumn(
+        "_pos", F.col("q") * (F.col("n") - 1))
+    lo_rank, hi_rank = F.floor("_pos"), F.ceil("_pos")
+    picked = target.groupBy(*keys, "q", "n", "_pos").agg(
+        F.max(F.when((F.col("_start") <= lo_rank) & (lo_rank < F.col("_end")), F.col("v"))).alias("_a"),
+        F.max(F.when((F.col("_start") <= hi_rank) & (hi_rank < F.col("_end")), F.col("v"))).alias("_b"))
+    frac = F.col("_pos") - F.floor("_pos")
+    return picked.select(*keys, "q", (F.col("_a") + (F.col("_b") - F.col("_a")) * frac).alias("threshold"),
+                         F.col("n").cast("bigint"))
