@@ -36,18 +36,21 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: str = "loaded_at") ->
 
 
 def delivery_report(df: DataFrame, keys: Sequence[str], order: str = "loaded_at",
-                    period: str = "season") -> DataFrame:
+                    period: str = "season", current: DataFrame | None = None) -> DataFrame:
     """Counts of one feed's deliveries: rows in, keys, exact re-deliveries, superseded, late.
 
     * ``redelivered``: rows equal to another row in every column, beyond the first copy.
     * ``superseded``: ``rows_in - keys - redelivered`` (older revisions of a key).
     * ``late``: current rows delivered after 1 October of the season's second year.
+
+    ``current`` may pass the already resolved (for example stored) current
+    rows, which saves resolving them again.
     """
     distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     row_counts = distinct_rows.agg(
         F.sum("_copies").alias("rows_in"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    current = latest_rows(df, keys, order)
+    current = current if current is not None else latest_rows(df, keys, order)
     cutoff = F.make_timestamp_ntz(season_end_year(period), F.lit(10), F.lit(1),
                                   F.lit(0), F.lit(0), F.lit(0))
     key_counts = current.agg(

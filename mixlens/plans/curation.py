@@ -47,8 +47,9 @@ def family_rows_latest(spark: SparkSession, root: str, store: str | None = None)
     reports = []
     for table in PLAYER_FEEDS:
         df = read_table(spark, root, table)
-        write_table(latest_rows(df, PLAYER_KEY), f"{base}/curated/{table}", partition_by=GROUP)
-        reports.append(delivery_report(df, PLAYER_KEY).select(F.lit(table).alias("family"), "*"))
+        path = f"{base}/curated/{table}"
+        stored = write_and_reload(spark, latest_rows(df, PLAYER_KEY), path, partition_by=GROUP)
+        reports.append(delivery_report(df, PLAYER_KEY, current=stored).select(F.lit(table).alias("family"), "*"))
     report = union_slices(reports)
     return write_and_reload(spark, report, f"{base}/reports/family_rows_latest")
 
