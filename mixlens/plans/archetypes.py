@@ -91,7 +91,11 @@ def archetype_label_rows(spark: SparkSession, root: str, season: str = SEASON,
                          season_type: str = REGULAR) -> DataFrame:
     """One row per rule label a player earns, with its place in rule order."""
     labelled = labelled_usage(spark, root, season, season_type).select("player_id", "team_id", "labels")
-    return explode_labels(labelled).select("player_id", "team_id", "label", "position")
+    order = F.array(*[F.lit(label) for label, _ in ARCHETYPE_RULES])
+    rows = explode_labels(labelled).select("player_id", "team_id", "label")
+    # The label's place in rule order; the default label, earned alone, is 1.
+    place = F.greatest(F.array_position(order, F.col("label")), F.lit(1)).cast("int")
+    return rows.select("player_id", "team_id", "label", place.alias("position"))
 
 
 def archetype_exposure(spark: SparkSession, root: str, season: str = SEASON,
