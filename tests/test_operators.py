@@ -277,3 +277,43 @@ def test_bounded_quantiles_with_heavy_ties(spark):
     values = np.array([0.0] * 50 + [1.0] * 3 + [2.0])
     for q, v in got.items():
         assert v == pytest.approx(float(np.quantile(values, q)))
+
+
+def test_forest_ranks_the_planted_driver_first(spark):
+    from mixlens.operators.forest import forest_importances, forest_regression
+
+    rng = np.random.default_rng(2)
+    x = rng.uniform(0, 10, size=(120, 3))
+    y = 5 * x[:, 1] + rng.normal(scale=0.5, size=120)
+    df = spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, y)], "a double, b double, c double, w double")
+    model = forest_regression(df, ["a", "b", "c"], "w", trees=20)
+    assert forest_importances(model, ["a", "b", "c"])[0][0] == "b"
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(200, 2)))]
+    df = spark.createDataFrame(rows, "id long, a double, b double")
+    one, many = df.repartition(1), df.repartition(7)
+    r1 = kmeans_restarts(one, ["id"], [KMeansConfig(["a", "b"], 3)], restarts=4)[0]
+    r7 = kmeans_restarts(many, ["id"], [KMeansConfig(["a", "b"], 3)], restarts=4)[0]
+    assert r1.cost == pytest.approx(r7.cost) and np.allclose(r1.centres, r7.centres)
+    m1, m7 = moments(one, ["a"], "b"), moments(many, ["a"], "b")
+    assert m1.n == m7.n and np.allclose(m1.cov, m7.cov)
+    dup = df.unionByName(df.withColumn("a", F.col("a") + 1))
+    dup = dup.withColumn("loaded_at", F.when(F.col("a") > 100, F.lit(2)).otherwise(F.lit(1)))
+    l1 = sorted(latest_rows(dup.repartition(1), ["id"]).collect())
+    l7 = sorted(latest_rows(dup.repartition(5), ["id"]).collect())
+    assert l1 == l7
+
+
+def test_agglomerative_beyond_the_micro_bound_is_marked_approximate(spark):
+    rng = np.random.default_rng(4)
+    x = np.vstack([rng.normal(loc=c, scale=0.1, size=(40, 2)) for c in (0.0, 5.0)])
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id long, a double, b double")
+    micro, rows, exact = micro_clusters(df, ["a", "b"], max_micro=10)
+    assert not exact and micro.count() <= 10
+    labels = agglomerative_labels(micro, ["a", "b"], [("ward", "euclidean")], [2])
+    seg = {r["id"]: r["segment"] for r in rows.join(labels, "_m").collect()}
+    assert len(seg) == 80
+    assert len({seg[i] for i in range(40)}) == 1 and len({seg[i] for i in range(40, 80)}) == 1
