@@ -319,3 +319,26 @@ def prediction_table(df: DataFrame, key: Sequence[str], actual: str, predicted:
 
     return df.select(*key, F.col(actual).alias("actual"), round_half_even(predicted, places).alias("predicted"),
                      (F.col(actual) - F.col(predicted)).alias("residual"))
+
+
+def many_fit_metrics(df: DataFrame, fits: Sequence[tuple[str, LinearFit]]) -> list[dict]:
+    """:func:`fit_metrics` of several fits of the same design in one aggregation.
+
+    Each fit is ``(target, fit)``; its rows are the design rows complete in
+    its target and features, selected inside the aggregates.
+    """
+    cols, aggs = [], []
+    for i, (target, fit) in enumerate(fits):
+        ok = F.lit(True)
+        for c in [*fit.features, target]:
+            ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+        # Residuals are projected first, so each fitted value is computed once per row.
+        cols += [F.when(ok, F.col(target) - fit.predict()).alias(f"_r{i}"),
+                 F.when(ok, F.col(target).cast("double")).alias(f"_y{i}")]
+        r, y = F.col(f"_r{i}"), F.col(f"_y{i}")
+        aggs += [F.count(r).alias(f"_n{i}"), F.sum(r * r).alias(f"_sse{i}"), F.avg(F.abs(r)).alias(f"_mae{i}"),
+                 F.var_pop(y).alias(f"_var{i}"), F.sum(y * y).alias(f"_yy{i}")]
+    row = df.select(*cols).agg(*aggs).first()
+    return [metrics_from_sums(int(row[f"_n{i}"]), row[f"_sse{i}"], row[f"_mae{i}"], row[f"_var{i}"],
+                              row[f"_yy{i}"], len(fit.slopes), fit.intercept)
+            for i, (_, fit) in enumerate(fits)]

@@ -22,11 +22,12 @@ from mixlens.operators.dedup import latest_rows
 from mixlens.operators.profile import calibration_line as calibration, correlation_matrix, gaussian_density
 from mixlens.operators.profile import histogram
 from mixlens.operators.regression import (LinearFit, backward_eliminate, coefficient_table, complete_rows,
-                                          fit_metrics, grouped_ols, moments, prediction_table, with_prediction)
+                                          grouped_ols, many_fit_metrics, moments, prediction_table,
+                                          with_prediction)
 from mixlens.operators.relational import pivot_sum
 from mixlens.plans.common import current_rows
 from mixlens.presets import GROUP, OFFENSIVE_SHARES, PLAY_TYPES, RATING_TARGETS, REGULAR, SEASON, SIDES
-from mixlens.sources.store import dataset_store, load_or_create, result_sink
+from mixlens.sources.store import dataset_store, load_or_create, result_sink, write_table
 from mixlens.sources.tables import read_slice
 
 CATEGORIES = tuple(f"{p.lower()}_{s.lower()}" for s in SIDES for p in PLAY_TYPES)
@@ -63,12 +64,10 @@ def fit_rating_model(design: DataFrame, target: str, features: tuple[str, ...])
     return backward_eliminate(mom, features, intercept=True, alpha=0.05)
 
 
-def _stats_rows(design: DataFrame, target: str, fits: list[tuple[str, LinearFit]]) -> list[dict]:
-    rows = []
-    for model, fit in fits:
-        m = fit_metrics(design, fit, target)
-        rows.append({"target": target, "model": model, **m})
-    return rows
+def _stats_rows(design: DataFrame, models: list[tuple[str, str, LinearFit]]) -> list[dict]:
+    """Fit statistics of ``(target, model, fit)`` triples, all from one aggregation."""
+    metrics = many_fit_metrics(design, [(target, fit) for target, _, fit in models])
+    return [{"target": target, "model": model, **m} for (target, model, _), m in zip(models, metrics)]
 
 
 STATS_SCHEMA = ("target string, model string, n bigint, terms bigint, r2 double, adj_r2 double, "
@@ -140,10 +139,11 @@ def playtype_model_fit_stats(spark: SparkSession, root: str, season: str = SEASO
                              season_type: str = REGULAR) -> DataFrame:
     """n, terms, R^2, adjusted R^2, MAE, MSE, F and its p for the full and reduced rating models."""
     design = share_design(spark, root, season, season_type).persist()
-    rows = []
+    models = []
     for target, features in RATING_TARGETS:
         full, reduced = fit_rating_model(design, target, features)
-        rows += _stats_rows(design, target, [("full", full), ("reduced", reduced)])
+        models += [(target, "full", full), (target, "reduced", reduced)]
+    rows = _stats_rows(design, models)
     design.unpersist()
     return _stats_frame(spark, rows)
 
@@ -212,7 +212,7 @@ def _study_sections(spark, design: DataFrame, target: str) -> dict[str, DataFram
     features = TARGET_FEATURES[target]
     full, reduced = fit_rating_model(design, target, features)
     coefs = coefficient_table(spark, [("full", full), ("reduced", reduced)])
-    stats = _stats_frame(spark, _stats_rows(design, target, [("full", full), ("reduced", reduced)]))
+    stats = _stats_frame(spark, _stats_rows(design, [(target, "full", full), (target, "reduced", reduced)]))
     rows = complete_rows(design, reduced.features, target)
     preds = prediction_table(with_prediction(rows, reduced, target), ("team_id",), target, "fitted")
     return {"coefficients": coefs, "fit_stats": stats, "predictions": preds,
@@ -247,15 +247,21 @@ def category_mix_study(spark: SparkSession, root: str, season: str = SEASON, sea
                            cols=("off_rating", "def_rating", "net_rating"))
     design = matrix.join(outcome.select("team_id", "off_rating", "def_rating", "net_rating"), "team_id", "left")
     design = design.persist()
-    rows = []
+    rows, stored = [], {}
     for target, features in RATING_TARGETS:
         sections = _study_sections(spark, design, target)
         full, reduced = sections.pop("_fits")
         sections["correlations"] = correlation_matrix(
             complete_rows(design, features, target), [*features, target])
-        result_sink(spark, sections, f"{base}/studies", f"{target}/{season_type}/{season}")
+        run = f"{target}/{season_type}/{season}"
+        for name, frame in sections.items():
+            frame = frame.withColumn("run", F.lit(run))
+            stored[name] = frame if name not in stored else stored[name].unionByName(frame)
         for model, fit in (("full", full), ("reduced", reduced)):
             rows += [(target, model, term, fit.coef[term], fit.p[term]) for term in fit.terms]
+    # One write per section holds the runs of all three targets; only those runs are replaced.
+    for name, frame in stored.items():
+        write_table(frame, f"{base}/studies/{name}", partition_by=("run",))
     design.unpersist()
     return spark.createDataFrame(rows, "target string, model string, term string, coef double, p double")
 
