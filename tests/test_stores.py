@@ -79,3 +79,21 @@ def test_wide_table_export_round_trips(spark, small):
     exported = entities.wide_table_export(spark, small, store=tempfile.mkdtemp(prefix="mixlens-export-"))
     direct = entities.wide_table(spark, small).select("player_id", "player_name", "team_id", "pts_avg")
     assert sorted(exported.collect()) == sorted(direct.collect())
+
+
+def test_category_study_stores_each_target_under_its_run(spark, small):
+    store = tempfile.mkdtemp(prefix="mixlens-study-")
+    coefs = playtypes.category_mix_study(spark, small, store=store)
+    assert {r["target"] for r in coefs.collect()} == {"off_rating", "def_rating", "net_rating"}
+    runs = {r["run"] for r in spark.read.parquet(f"{store}/studies/coefficients").select("run").distinct().collect()}
+    assert runs == {f"{t}/Regular Season/2024-25" for t in ("off_rating", "def_rating", "net_rating")}
+    before = spark.read.parquet(f"{store}/studies/fit_stats").where("run LIKE 'def_rating%'").count()
+    report = {r["section"]: r["rows"] for r in playtypes.study_results_store(spark, small, store=store).collect()}
+    assert set(report) == {"coefficients", "fit_stats", "predictions"} and report["fit_stats"] == 2
+    after = spark.read.parquet(f"{store}/studies/fit_stats").where("run LIKE 'def_rating%'").count()
+    assert before == after == 2
+    # The share matrix was stored once and is reused.
+    path = os.path.join(store, "share_matrix", "season=2024-25", "season_type=Regular Season")
+    stamp = _files(path)
+    playtypes.category_mix_study(spark, small, store=store).collect()
+    assert _files(path) == stamp
