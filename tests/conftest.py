@@ -86,13 +86,17 @@ def rows_of_spark(df, places=4):
 
 
 def rows_of_sql(root, sql, places=4):
-    res = duck(root).execute(sql).fetchall()
-    return sorted((tuple(_clean(v) for v in r) for r in res), key=lambda r: _key(r, places))
+    cur = duck(root).execute(sql)
+    names = [d[0] for d in cur.description]
+    res = cur.fetchall()
+    return names, sorted((tuple(_clean(v) for v in r) for r in res), key=lambda r: _key(r, places))
 
 
 def assert_same_rows(df, root, sql, places=4, rel=1e-7):
-    got = rows_of_spark(df, places)
-    want = rows_of_sql(root, sql, places)
+    """The rows of ``df`` on the columns the SQL names equal the SQL's rows."""
+    names, want = rows_of_sql(root, sql, places)
+    assert set(names) <= set(df.columns), (names, df.columns)
+    got = rows_of_spark(df.select(*names), places)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert _close(g, w, rel), (g, w)
