@@ -41,3 +41,14 @@ def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(teams.team_rating_ranks(spark, small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "pts" not in scan.split("ReadSchema")[1] and "off_rating" in scan
+
+
+def test_family_joins_reuse_the_resolution_shuffle(spark, small):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(entities.suffixed_family_join(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # One hash shuffle per feed (resolving current rows); the four joins add none.
+    assert plan.count("Exchange hashpartitioning") == 5 and plan.count("SortMergeJoin") == 4
