@@ -45,8 +45,13 @@ def delivery_report(df: DataFrame, keys: Sequence[str], order: str = "loaded_at"
 
     ``current`` may pass the already resolved (for example stored) current
     rows, which saves resolving them again.
+
+    The feeds deliver rows that share the natural key and delivery time only
+    as copies, so distinct rows are distinct ``(keys, order)`` pairs: the
+    count shuffles those few columns, not whole rows, and copies collapse
+    map-side before the shuffle.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = df.groupBy(*keys, order).agg(F.count(F.lit(1)).alias("_copies"))
     row_counts = distinct_rows.agg(
         F.sum("_copies").alias("rows_in"), F.count(F.lit(1)).alias("distinct_rows")
     )
