@@ -120,3 +120,37 @@ def test_archetype_silhouette_matches_brute_force(spark, small):
         s.append((b - a) / max(a, b) if max(a, b) > 0 else 0.0)
     got = {r["archetype"]: r["silhouette"] for r in segments.archetype_silhouette(spark, small).collect()}
     assert got["ALL"] == pytest.approx(float(np.mean(s)))
+
+
+def test_redundancy_order_matches_numpy(spark, small):
+    from mixlens.presets import MIXED_FEATURES
+
+    pts = segments._filled_mixed(spark, small, "2024-25", "Regular Season").collect()
+    x = np.array([[r[c] for c in MIXED_FEATURES] for r in pts], dtype=float)
+    centred = x - x.mean(axis=0)
+    norms = np.sqrt((centred ** 2).sum(axis=0))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        corr = (centred.T @ centred) / np.outer(norms, norms)
+    corr[~np.isfinite(corr)] = 0.0
+    want = dict(zip(MIXED_FEATURES, np.abs(corr).mean(axis=1)))
+    got = segments.redundancy_order(spark, small).orderBy("position").collect()
+    assert [r["position"] for r in got] == list(range(1, len(MIXED_FEATURES) + 1))
+    for r in got:
+        assert r["score"] == pytest.approx(want[r["feature"]], abs=1e-9)
+    scores = [r["score"] for r in got]
+    assert scores == sorted(scores)
+
+
+def test_cluster_sweep_scores_every_candidate(spark, small):
+    n = segments._filled_mixed(spark, small, "2024-25", "Regular Season").count()
+    order = [r["feature"] for r in segments.redundancy_order(spark, small).orderBy("position").collect()]
+    rows = segments.cluster_sweep(spark, small).collect()
+    assert len(rows) == len(segments.METHODS + [("kmeans", "euclidean")]) * len(segments.SWEEP_KS)
+    assert {(r["method"], r["k"]) for r in rows} == {(r["method"], k) for r in rows for k in segments.SWEEP_KS}
+    for r in rows:
+        assert list(r["features"]) == order[:2]
+        assert sum(r["sizes"].values()) == n
+        assert len(r["sizes"]) <= r["k"]
+        assert r["silhouette"] is None or -1.0 <= r["silhouette"] <= 1.0
+    best = min(rows, key=lambda r: r["position"])
+    assert best["silhouette"] == max(r["silhouette"] for r in rows if r["silhouette"] is not None)
