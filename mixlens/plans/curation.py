@@ -8,6 +8,8 @@ table read back, which also cuts the lineage for what follows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -44,12 +46,17 @@ def family_rows_latest(spark: SparkSession, root: str, store: str | None = None)
     Each feed's current rows are written as their own curated table.
     """
     base = store or dataset_store(spark, root)
-    reports = []
-    for table in PLAYER_FEEDS:
+
+    def curate(table: str) -> DataFrame:
         df = read_table(spark, root, table)
         path = f"{base}/curated/{table}"
         stored = write_and_reload(spark, latest_rows(df, PLAYER_KEY), path, partition_by=GROUP)
-        reports.append(delivery_report(df, PLAYER_KEY, current=stored).select(F.lit(table).alias("family"), "*"))
+        return delivery_report(df, PLAYER_KEY, current=stored).select(F.lit(table).alias("family"), "*")
+
+    # The feeds are independent: their write jobs are submitted together, so the
+    # scheduler fills idle task slots of one feed's stages with another feed's tasks.
+    with ThreadPoolExecutor(max_workers=len(PLAYER_FEEDS)) as pool:
+        reports = list(pool.map(curate, PLAYER_FEEDS))
     report = union_slices(reports)
     return write_and_reload(spark, report, f"{base}/reports/family_rows_latest")
 
@@ -97,12 +104,14 @@ def feed_validation(spark: SparkSession, root: str, store: str | None = None) ->
     """Breaches per table and rule; breaching rows go to a quarantine table, the rest pass on.
 
     A row breaking several rules appears once per rule in the quarantine.
-    Each feed is scanned once: the rule flags are one projection, followed
-    by the writes of the quarantined and the passed rows and one count.
+    The rule flags are one projection over the feed; the quarantined and the
+    passed rows are two writes of it (the passed rows unchanged), and the
+    counts are read from the stored quarantine.  The feeds are validated
+    concurrently.
     """
     base = store or dataset_store(spark, root)
-    counts = []
-    for table in VALIDATED:
+
+    def validate(table: str) -> DataFrame:
         df = read_table(spark, root, table)
         rules = breach_flags(df, table)
         flagged = df.withColumn("_broken", F.array_compact(F.array(*[
@@ -113,7 +122,10 @@ def feed_validation(spark: SparkSession, root: str, store: str | None = None) ->
         write_table(quarantine, f"{base}/quarantine/{table}")
         write_table(flagged.where(F.size("_broken") == 0).drop("_broken"), f"{base}/validated/{table}")
         stored = spark.read.parquet(f"{base}/quarantine/{table}")
-        counts.append(stored.groupBy("table_name", "rule").agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
+        return stored.groupBy("table_name", "rule").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+    with ThreadPoolExecutor(max_workers=len(VALIDATED)) as pool:
+        counts = list(pool.map(validate, VALIDATED))
     return union_slices(counts)
 
 
