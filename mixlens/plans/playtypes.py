@@ -14,6 +14,8 @@ moment matrix in one aggregation.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,12 +249,20 @@ def category_mix_study(spark: SparkSession, root: str, season: str = SEASON, sea
                            cols=("off_rating", "def_rating", "net_rating"))
     design = matrix.join(outcome.select("team_id", "off_rating", "def_rating", "net_rating"), "team_id", "left")
     design = design.persist()
-    rows, stored = [], {}
-    for target, features in RATING_TARGETS:
+
+    def fit_target(item: tuple[str, tuple[str, ...]]) -> tuple[str, dict[str, DataFrame]]:
+        target, features = item
         sections = _study_sections(spark, design, target)
-        full, reduced = sections.pop("_fits")
         sections["correlations"] = correlation_matrix(
             complete_rows(design, features, target), [*features, target])
+        return target, sections
+
+    # The three targets' fits are independent small jobs over the same stored design.
+    with ThreadPoolExecutor(max_workers=len(RATING_TARGETS)) as pool:
+        fitted = list(pool.map(fit_target, RATING_TARGETS))
+    rows, stored = [], {}
+    for target, sections in fitted:
+        full, reduced = sections.pop("_fits")
         run = f"{target}/{season_type}/{season}"
         for name, frame in sections.items():
             frame = frame.withColumn("run", F.lit(run))
@@ -260,8 +270,9 @@ def category_mix_study(spark: SparkSession, root: str, season: str = SEASON, sea
         for model, fit in (("full", full), ("reduced", reduced)):
             rows += [(target, model, term, fit.coef[term], fit.p[term]) for term in fit.terms]
     # One write per section holds the runs of all three targets; only those runs are replaced.
-    for name, frame in stored.items():
-        write_table(frame, f"{base}/studies/{name}", partition_by=("run",))
+    with ThreadPoolExecutor(max_workers=len(stored)) as pool:
+        list(pool.map(lambda item: write_table(item[1], f"{base}/studies/{item[0]}", partition_by=("run",)),
+                      stored.items()))
     design.unpersist()
     return spark.createDataFrame(rows, "target string, model string, term string, coef double, p double")
 

@@ -10,6 +10,7 @@ the SQL warehouse folder.  Nothing here ever deletes a path.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,13 +108,17 @@ def result_sink(
     Rewriting a run replaces only that run's partition of each section; other
     runs stay untouched.  Returns one row per section with the rows written.
     """
-    report = []
-    for section, df in sections.items():
+    def store(item: tuple[str, DataFrame]) -> DataFrame:
+        section, df = item
         path = f"{root.rstrip('/')}/{section}"
         write_table(df.withColumn("run", F.lit(run)), path, partition_by=("run",))
         stored = spark.read.parquet(path).where(F.col("run") == F.lit(run))
-        report.append(stored.select(F.lit(run).alias("run"), F.lit(section).alias("section"),
-                                    F.count(F.lit(1)).alias("rows")))
+        return stored.select(F.lit(run).alias("run"), F.lit(section).alias("section"),
+                             F.count(F.lit(1)).alias("rows"))
+
+    # Sections are independent tables: their writes are submitted together.
+    with ThreadPoolExecutor(max_workers=max(1, len(sections))) as pool:
+        report = list(pool.map(store, sections.items()))
     out = report[0]
     for part in report[1:]:
         out = out.unionByName(part)
