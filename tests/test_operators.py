@@ -317,3 +317,20 @@ def test_agglomerative_beyond_the_micro_bound_is_marked_approximate(spark):
     seg = {r["id"]: r["segment"] for r in rows.join(labels, "_m").collect()}
     assert len(seg) == 80
     assert len({seg[i] for i in range(40)}) == 1 and len({seg[i] for i in range(40, 80)}) == 1
+
+
+def test_kmeans_grouped_reduce_equals_direct_reduce(spark, monkeypatch):
+    import mixlens.operators.clustering as clustering
+
+    rng = np.random.default_rng(5)
+    rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(300, 2)))]
+    df = spark.createDataFrame(rows, "id long, a double, b double")
+    configs = [KMeansConfig(["a", "b"], 2), KMeansConfig(["a", "b"], 4)]
+    direct = kmeans_restarts(df, ["id"], configs, restarts=6)
+    # Many small tasks, and every partial sum goes through the grouped aggregation.
+    monkeypatch.setattr(clustering, "POINTS_PER_TASK", 40)
+    monkeypatch.setattr(clustering, "DIRECT_REDUCE_PARTITIONS", 0)
+    grouped = kmeans_restarts(df, ["id"], configs, restarts=6)
+    for d, g in zip(direct, grouped):
+        assert d.cost == pytest.approx(g.cost) and np.allclose(d.centres, g.centres)
+        assert np.allclose(d.costs, g.costs)
