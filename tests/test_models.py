@@ -154,3 +154,12 @@ def test_cluster_sweep_scores_every_candidate(spark, small):
         assert r["silhouette"] is None or -1.0 <= r["silhouette"] <= 1.0
     best = min(rows, key=lambda r: r["position"])
     assert best["silhouette"] == max(r["silhouette"] for r in rows if r["silhouette"] is not None)
+
+
+def test_sampled_silhouette_estimates_the_exact_one(spark, small):
+    exact = {r["archetype"]: r for r in segments.archetype_silhouette(spark, small).collect()}
+    assert exact["ALL"]["members"] > 200
+    sampled = {r["archetype"]: r for r in segments.sampled_silhouette(spark, small, anchors=200).collect()}
+    assert sampled["ALL"]["anchors"] == 200
+    # 200 of the season's players as anchors: the mean is within a few standard errors of the exact one.
+    assert abs(sampled["ALL"]["silhouette"] - exact["ALL"]["silhouette"]) < 0.06
