@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,10 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-POWERS, INVERSES = _powers(BASE, PIECE + 1), _powers(pow(BASE, -1, 1 << 64), PIECE + 1)
+@cache
+def power_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, built where hashing runs."""
+    return _powers(BASE, PIECE + 1), _powers(pow(BASE, -1, 1 << 64), PIECE + 1)
 
 
 def _bucket(codes: np.ndarray, kind: int) -> np.ndarray:
@@ -42,6 +46,7 @@ def _bucket(codes: np.ndarray, kind: int) -> np.ndarray:
 
 def features(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Word features and character features of each piece of ``text``."""
+    powers, inverses = power_tables()
     for at in range(0, len(text), PIECE):
         raw = np.frombuffer(text, np.uint8, min(PIECE, len(text) - at), at)
         blank = (raw == 32) | ((raw >= 9) & (raw <= 13))
@@ -49,8 +54,8 @@ def features(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         edges = np.flatnonzero(np.diff(np.concatenate(([True], blank, [True]))))
         starts, stops = edges[::2], edges[1::2]
         sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(codes * POWERS[:len(codes)], out=sums[1:])
-        words = (sums[stops] - sums[starts]) * INVERSES[starts]
+        np.cumsum(codes * powers[:len(codes)], out=sums[1:])
+        words = (sums[stops] - sums[starts]) * inverses[starts]
         pairs = words[:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + words[1:]
         pair_ids = np.where(words[:-1] == words[1:], ECHO, _bucket(pairs, 2))
         grams = []

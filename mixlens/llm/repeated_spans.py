@@ -19,6 +19,7 @@ are grouped aggregations with partial sums, so a passage in a third of all docum
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,21 +33,24 @@ from mixlens.llm.common import stored
 TRIGGER_WIDTH = 64
 #: Bytes looked at together; longer texts are read in overlapping pieces.
 PIECE_BITS = 20
-BASES = (0x100000001B3, 0x9E3779B97F4A7C15)
+BASE = 0x100000001B3
 
 
 def _powers(base: int) -> np.ndarray:
-    factors = np.full((1 << PIECE_BITS) + 1, base % (1 << 64), np.uint64)
+    factors = np.full((1 << PIECE_BITS) + 1, base, np.uint64)
     factors[0] = 1
     return np.cumprod(factors, dtype=np.uint64)
 
 
-POWERS = [(_powers(b), _powers(pow(b, -1, 1 << 64))) for b in BASES]
+@cache
+def power_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, built where hashing runs."""
+    return _powers(BASE), _powers(pow(BASE, -1, 1 << 64))
 
 
-def rolling_hashes(data: np.ndarray, width: int, which: int = 0) -> np.ndarray:
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A hash of each run of ``width`` bytes."""
-    powers, inverses = POWERS[which]
+    powers, inverses = power_tables()
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=sums[1:])
     total = (sums[width:] - sums[:-width]) * inverses[:len(data) - width + 1]
@@ -79,8 +83,8 @@ def phrases(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray,
 
 
 #: Most dictionary phrases of one trigger that are ordered together in a task.  The windows of larger
-#: groups are counted one by one across the cluster instead.
-GROUP_PHRASES = 256
+#: groups are counted one by one across the cluster instead.  A group takes about 600 bytes a phrase.
+GROUP_PHRASES = 50_000
 
 
 def _parse(docs: DataFrame, length: int) -> DataFrame:
@@ -138,22 +142,22 @@ def _all_windows(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("t", "u", "phrase").mapInArrow(run, "t long, u long, at long, w long")
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, group_phrases: int = GROUP_PHRASES) -> DataFrame:
     """Byte ranges of ``docs`` (``doc``, ``body``) covered by strings of ``length`` that stand twice or more.
 
     One row per document that has any: ``spans``, an array of (start, stop) that may overlap.
     """
     parse = stored(_parse(docs, length), "parse")
     shared = parse.groupBy("t").agg(F.count(F.lit(1)).alias("c"), F.min("u").alias("low"), F.max("u").alias("high"))
-    joined = parse.join(shared.where("c > 1"), "t")
+    joined = stored(parse.join(shared.where("c > 1").drop("c"), "t"), "shared-phrases")
     span = F.struct("start", (F.col("start") + F.col("n") + (length - 1)).alias("stop"))
     uniform = joined.where("low = high").select("doc", span.alias("span"))
 
     entries = joined.where("low != high").groupBy("t", "u").agg(
         F.count(F.lit(1)).alias("c"), F.min(F.struct("doc", "start", "n")).alias("first"))
     entries = stored(entries, "dictionary")
-    large = entries.groupBy("t").agg((F.count(F.lit(1)) > GROUP_PHRASES).alias("large"))
-    twice = (parse.join(entries.where("c > 1").select("t", "u"), ["t", "u"]).select("doc", span.alias("span")))
+    large = entries.groupBy("t").agg((F.count(F.lit(1)) > group_phrases).alias("large"))
+    twice = joined.where("low != high").join(entries.where("c > 1").select("t", "u"), ["t", "u"]).select("doc", span.alias("span"))
 
     texts = stored(_phrase_texts(entries.join(large, "t"), docs.dropDuplicates(["doc"]), length), "phrases")
     groups = texts.where("not large").groupBy("t").agg(F.collect_list(F.struct("u", "phrase")).alias("members"))
