@@ -78,7 +78,7 @@ def near_pairs(values: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             centre = reached.pop()
-            near = np.bitwise_count(left ^ centre) <= radius
+            near = np.bitwise_count((left ^ centre).view(np.uint64)) <= radius
             for other in left[near].tolist():
                 yield int(centre), other
             reached.extend(left[near])
