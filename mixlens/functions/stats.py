@@ -1,8 +1,7 @@
 """Tail probabilities of the Student t and F distributions.
 
 They are evaluated on model-sized values only (one number per term), so a
-plain-Python regularised incomplete beta function is enough: the continued
-fraction of Lentz's method, as described in standard numerical references.
+plain-Python regularised incomplete beta function is enough.
 """
 
 from __future__ import annotations
@@ -10,33 +9,31 @@ from __future__ import annotations
 import math
 
 
-def _betacf(a: float, b: float, x: float, max_iter: int = 500, eps: float = 1e-15) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
+def _beta_fraction(a: float, b: float, x: float, depth: int) -> float:
+    """The continued fraction of the incomplete beta function, cut after ``depth`` pairs of terms.
+
+    It is 1 / (1 + d1 / (1 + d2 / (1 + ...))) with
+    d(2m) = m (b - m) x / ((a + 2m - 1) (a + 2m)) and
+    d(2m + 1) = -(a + m) (a + b + m) x / ((a + 2m) (a + 2m + 1)), evaluated from the inside out.
+    """
+    value = 1.0
+    for m in range(depth, -1, -1):
+        value = 1.0 - (a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)) / value
+        if m:
+            value = 1.0 + m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)) / value
+    return 1.0 / value
+
+
+def _settled_fraction(a: float, b: float, x: float) -> float:
+    """The fraction at the first depth where doubling it changes nothing."""
+    depth, value = 16, _beta_fraction(a, b, x, 16)
+    while depth < 1 << 16:
+        depth *= 2
+        deeper = _beta_fraction(a, b, x, depth)
+        if abs(deeper - value) <= 1e-15 * abs(deeper):
             break
-    return h
+        value = deeper
+    return deeper
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -50,8 +47,8 @@ def betainc(a: float, b: float, x: float) -> float:
     )
     front = math.exp(ln_front)
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+        return front * _settled_fraction(a, b, x) / a
+    return 1.0 - front * _settled_fraction(b, a, 1.0 - x) / b
 
 
 def t_two_sided_p(t: float | None, df: float) -> float | None:

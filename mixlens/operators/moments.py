@@ -98,8 +98,8 @@ def covariance_from_gram(n: int, sums: np.ndarray, cross: np.ndarray) -> tuple[n
         return np.zeros(k), np.zeros((k, k))
     mean = sums / n
     cov = cross / n - np.outer(mean, mean)
-    # A constant column's variance is exactly zero up to the rounding of its sums.
-    tol = 64.0 * max(n, 1) * np.finfo(float).eps * (mean * mean)
+    # A constant column's variance is zero up to the rounding of its sums.
+    tol = 1e-12 * (mean * mean)
     const = np.diag(cov) <= tol
     cov[const, :] = 0.0
     cov[:, const] = 0.0

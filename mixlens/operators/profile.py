@@ -36,7 +36,7 @@ def quantile_thresholds(df: DataFrame, cols: Sequence[str], q: float = 0.75,
     Output: ``by..., feature, threshold, n``; ``threshold`` is NULL when the
     column has no value.
     """
-    return grouped_quantiles(df, cols, [q], by).select(*by, "feature", "threshold", "n")
+    return exact_quantiles(df, cols, [q], by).select(*by, "feature", "threshold", "n")
 
 
 def approx_quantile_thresholds(df: DataFrame, cols: Sequence[str], q: float = 0.75,
@@ -120,7 +120,7 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), nan_to_null(c).alias("value")) for c in cols
     ]))).where(F.col("value").isNotNull())
-    qs = grouped_quantiles(df, cols, [0.25, 0.5, 0.75])
+    qs = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     quart = qs.groupBy("feature").agg(
         F.max(F.when(F.col("q") == 0.25, F.col("threshold"))).alias("q1"),
         F.max(F.when(F.col("q") == 0.5, F.col("threshold"))).alias("median"),
@@ -217,7 +217,7 @@ def segment_medians(df: DataFrame, segment: str, cols: Sequence[str],
                     by: Sequence[str] = ()) -> DataFrame:
     """Exact median and non-null count of each column per segment (NULL and NaN skipped)."""
     keys = [*by, segment]
-    med = grouped_quantiles(df.where(F.col(segment).isNotNull()), cols, [0.5], keys)
+    med = exact_quantiles(df.where(F.col(segment).isNotNull()), cols, [0.5], keys)
     return med.select(*keys, "feature", F.col("threshold").alias("median"), "n")
 
 
@@ -251,43 +251,12 @@ def pair_points(df: DataFrame, pairs: Sequence[tuple[str, str, str]], ids: Seque
 def dataset_summary(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
     """Row count, distinct groups, feature count and the exact median of each column, one row per column."""
     counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(group).alias("teams")).first()
-    med = grouped_quantiles(df, cols, [0.5]).select("feature", F.col("threshold").alias("median"))
+    med = exact_quantiles(df, cols, [0.5]).select("feature", F.col("threshold").alias("median"))
     return med.select("feature", F.lit(int(counts["rows"])).cast("bigint").alias("rows"),
                       F.lit(int(counts["teams"])).cast("bigint").alias("teams"),
                       F.lit(len(cols)).alias("features"), F.col("median").cast("double"))
 
 
-EXACT_BUFFER_LIMIT = 1_000_000
-
-
-def _largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else df.select(F.count(F.lit(1)).alias("_n"))
-    row = sizes.agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
-
-def grouped_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], by: Sequence[str] = (),
-                      buffer_limit: int = EXACT_BUFFER_LIMIT) -> DataFrame:
-    """Exact quantiles ``(by..., feature, q, threshold, n)``, NULL and NaN skipped, linear interpolation.
-
-    When the largest group has at most ``buffer_limit`` rows, Spark's exact
-    ``percentile`` (one value buffer per group and column) is used; beyond
-    that, :func:`exact_quantiles`, whose memory per group is bounded.
-    """
-    by, cols, qs = list(by), list(cols), list(qs)
-    if _largest_group(df, by) > buffer_limit:
-        return exact_quantiles(df, cols, qs, by)
-    aggs = []
-    for c in cols:
-        v = nan_to_null(c)
-        aggs += [F.percentile(v, qs).alias(f"_q_{c}"), F.count(v).alias(f"_n_{c}")]
-    wide = df.groupBy(*by).agg(*aggs)
-    return wide.select(*by, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.lit(q).alias("q"),
-                 F.col(f"_q_{c}")[i].cast("double").alias("threshold"), F.col(f"_n_{c}").cast("bigint").alias("n"))
-        for c in cols for i, q in enumerate(qs)])))
-
-
 def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], by: Sequence[str] = (),
                     accuracy: int = 10_000) -> DataFrame:
     """Exact linear-interpolated quantiles with memory bounded per group.
@@ -299,19 +268,18 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], by:
     value on either side of them) contain the order statistics at ``floor``
     and ``ceil`` of ``q * (n - 1)``.  Only the distinct values inside the
     bracket are counted, with how many values lie below it, and a window over
-    that small set gives each value's ranks.  Output: ``by..., feature, q,
-    threshold, n``.
+    that small set gives each value's ranks.  NULL and NaN are skipped; a column
+    without values gets a NULL threshold.  Output: ``by..., feature, q, threshold, n``.
     """
     from pyspark.sql import Window
 
     by, cols, qs = list(by), list(cols), list(qs)
     margin = 4.0 / accuracy
     long = df.select(*by, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), nan_to_null(c).alias("v")) for c in cols]))).where(
-        F.col("v").isNotNull())
+        F.struct(F.lit(c).alias("feature"), nan_to_null(c).alias("v")) for c in cols])))
     keys = [*by, "feature"]
     probs = sorted({p for q in qs for p in (max(0.0, q - margin), min(1.0, q + margin))})
-    sketch = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+    sketch = long.groupBy(*keys).agg(F.count("v").alias("n"),
                                      F.percentile_approx("v", probs, accuracy).alias("_s"))
     brackets = sketch.select(*keys, "n", F.inline(F.array(*[
         F.struct(F.lit(q).alias("q"),
@@ -344,5 +312,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], by:
         F.max(F.when((F.col("_start") <= lo_rank) & (lo_rank < F.col("_end")), F.col("v"))).alias("_a"),
         F.max(F.when((F.col("_start") <= hi_rank) & (hi_rank < F.col("_end")), F.col("v"))).alias("_b"))
     frac = F.col("_pos") - F.floor("_pos")
-    return picked.select(*keys, "q", (F.col("_a") + (F.col("_b") - F.col("_a")) * frac).alias("threshold"),
-                         F.col("n").cast("bigint"))
+    found = picked.select(*keys, "q", (F.col("_a") + (F.col("_b") - F.col("_a")) * frac).alias("threshold"),
+                          F.col("n").cast("bigint"))
+    empty = brackets.where("n = 0").select(*keys, "q", F.lit(None).cast("double").alias("threshold"), "n")
+    return found.unionByName(empty)

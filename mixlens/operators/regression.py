@@ -98,17 +98,15 @@ class LinearFit:
         return expr
 
 
-def _rank_tol(s: np.ndarray, n: int, p: int) -> float:
-    return float(s.max()) * max(n, p) * np.finfo(float).eps if s.size else 0.0
+#: Eigenvalues of X'X below this share of the largest one count as zero.
+EIGEN_CUTOFF = 1e-13
 
 
-def _matrix_rank_psd(a: np.ndarray, n: int) -> int:
-    """Rank of a design ``X`` from ``X'X``: its singular values are sqrt(eig(X'X))."""
-    if a.size == 0:
-        return 0
-    ev = np.clip(np.linalg.eigvalsh(a), 0.0, None)
-    sv = np.sqrt(ev)
-    return int((sv > _rank_tol(sv, n, a.shape[0])).sum())
+def _pseudo_inverse(xtx: np.ndarray) -> tuple[int, np.ndarray]:
+    """Rank of a design ``X`` and the pseudo-inverse of ``X'X``, from one eigendecomposition."""
+    values, vectors = np.linalg.eigh(xtx)
+    kept = values > EIGEN_CUTOFF * max(float(values.max()), 0.0)
+    return int(kept.sum()), (vectors[:, kept] / values[kept]) @ vectors[:, kept].T
 
 
 def ols_from_moments(m: Moments, features: Sequence[str], intercept: bool = True) -> LinearFit:
@@ -137,11 +135,9 @@ def ols_from_moments(m: Moments, features: Sequence[str], intercept: bool = True
         return LinearFit([], intercept, {}, {}, {}, {}, n, 0, n, float(yty), float(sst_c), float(yty),
                          list(features))
     # Centred, scaled system for accuracy when it is of full rank; pseudo-inverse otherwise.
-    rank = _full_rank(m, idx, intercept)
+    rank, xtx_inv = _pseudo_inverse(xtx)
     if rank == k:
         xtx_inv = _inverse_scaled(m, idx, intercept, xtx)
-    else:
-        xtx_inv = np.linalg.pinv(xtx, hermitian=True)
     beta = xtx_inv @ xty
     if intercept and rank == k:
         # Solve slopes on centred moments, intercept from the means.
@@ -180,25 +176,6 @@ def ols_from_moments(m: Moments, features: Sequence[str], intercept: bool = True
                      list(features))
 
 
-def _full_rank(m: Moments, idx: list[int], intercept: bool) -> int:
-    if intercept:
-        c = m.cov[np.ix_(idx, idx)] * m.n
-        return 1 + _rank_scaled(c, m.n)
-    raw = m.raw_cross()[np.ix_(idx, idx)]
-    return _rank_scaled(raw, m.n)
-
-
-def _rank_scaled(a: np.ndarray, n: int) -> int:
-    if a.size == 0:
-        return 0
-    d = np.sqrt(np.clip(np.diag(a), 0.0, None))
-    nz = d > 0
-    if not nz.any():
-        return 0
-    sub = a[np.ix_(nz, nz)] / np.outer(d[nz], d[nz])
-    return _matrix_rank_psd(sub, n)
-
-
 def _inverse_scaled(m: Moments, idx: list[int], intercept: bool, xtx: np.ndarray) -> np.ndarray:
     d = np.sqrt(np.diag(xtx))
     d[d == 0] = 1.0

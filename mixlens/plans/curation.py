@@ -18,8 +18,8 @@ from mixlens.operators.dedup import delivery_report, latest_rows
 from mixlens.operators.relational import union_slices
 from mixlens.presets import BASE, FAMILIES, GROUP, MIXED_ADVANCED, MIXED_OPPONENT, MIXED_SCORING, PLAYER_KEY
 from mixlens.presets import PLAY_TYPES, SEASON_TYPES, TEAM_KEY
-from mixlens.sources.store import dataset_store, write_and_reload, write_table
-from mixlens.sources.tables import read_table
+from mixlens.sources.store import dataset_store, is_folder, write_and_reload, write_table
+from mixlens.sources.tables import read_table, table_path
 
 PLAYER_FEEDS = (BASE, *FAMILIES)
 
@@ -201,7 +201,9 @@ def feed_upsert_latest(spark: SparkSession, root: str, store: str | None = None)
 
     base = f"{store or dataset_store(spark, root)}/streams/{BASE}"
     schema = read_table(spark, root, BASE).schema
-    table = upsert_stream(spark, root, schema, f"{base}/table", f"{base}/_checkpoint", PLAYER_KEY,
-                          glob=f"{BASE}*.parquet")
+    feed = table_path(root, BASE)
+    # A feed is a single file beside the others, or a folder of part files.
+    source, glob = (feed, None) if is_folder(spark, feed) else (root, f"{BASE}*.parquet")
+    table = upsert_stream(spark, source, schema, f"{base}/table", f"{base}/_checkpoint", PLAYER_KEY, glob=glob)
     return table.select("season", "season_type", "player_id", "team_id", "player_name", "gp", "min", "pts",
                         "loaded_at")

@@ -22,6 +22,7 @@ from mixlens.presets import (ADVANCED_RATE_STATS, BASE, BASE_RATE_STATS, FAMILIE
                              MIXED_ADVANCED, MIXED_FEATURES, MIXED_OPPONENT, MIXED_SCORING, MIXED_USAGE,
                              PLAYER_KEY, REGULAR, SEASON, STAT_WEIGHTS, USAGE_WEIGHTS, WEIGHTED_STATS)
 from mixlens.sources.store import csv_sink, dataset_store, write_and_reload
+from mixlens.sources.tables import csv_scan
 
 IDS = ("player_id", "team_id")
 WIDE_RATES = (*BASE_RATE_STATS, *[f"{c}_misc" for c in MISC_RATE_STATS],
@@ -80,8 +81,7 @@ def wide_table_export(spark: SparkSession, root: str, season: str = SEASON,
     path = f"{store or dataset_store(spark, root)}/exports/wide_player_table"
     csv_sink(export, path, partition_by=GROUP)
     schema = export.drop(*GROUP).schema
-    back = (spark.read.option("header", True).option("escape", '"').schema(schema)
-            .csv(f"{path}/season={season}/season_type={season_type}"))
+    back = csv_scan(spark, f"{path}/season={season}/season_type={season_type}", schema)
     return back.select("player_id", "player_name", "team_id", "pts_avg")
 
 
@@ -158,7 +158,7 @@ def feature_box_stats(spark: SparkSession, root: str, season: str = SEASON,
     """Box-plot numbers of each scaled per-game rate."""
     scaled = scaled_rates(spark, root, season, season_type)
     return box_stats(scaled, [f"{s}_s" for s in WEIGHTED_STATS]).select(
-        "feature", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
+        F.regexp_replace("feature", "_s$", "").alias("feature"), "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
 def weighted_usage_features(spark: SparkSession, root: str, season: str = SEASON,

@@ -82,11 +82,13 @@ def _stats_frame(spark, rows: list[dict]) -> DataFrame:
 
 
 def _model(spark: SparkSession, root: str, target: str, season: str, season_type: str) -> DataFrame:
+    """The coefficients of one rating's model; they and its fit statistics and predictions are stored."""
     design = share_design(spark, root, season, season_type).persist()
-    full, reduced = fit_rating_model(design, target, TARGET_FEATURES[target])
-    out = coefficient_table(spark, [("full", full), ("reduced", reduced)])
+    sections = _study_sections(spark, design, target)
+    sections.pop("_fits")
+    result_sink(spark, sections, f"{dataset_store(spark, root)}/studies", f"{target}/{season_type}/{season}").collect()
     design.unpersist()
-    return out
+    return sections["coefficients"]
 
 
 # Queries -------------------------------------------------------------------

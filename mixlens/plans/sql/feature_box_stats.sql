@@ -35,7 +35,7 @@ l AS (
   SELECT feature, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
   FROM l GROUP BY feature
 )
-SELECT q.feature, q1, median, q3,
+SELECT regexp_replace(q.feature, '_s$', '') AS feature, q1, median, q3,
   min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
   max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
   count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers

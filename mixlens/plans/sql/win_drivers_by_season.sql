@@ -16,6 +16,6 @@ WITH t AS (
          CASE WHEN regr_sxx(w, x) > 0 AND regr_syy(w, x) > 0 THEN regr_sxy(w, x) / sqrt(regr_sxx(w, x) * regr_syy(w, x)) END AS corr
   FROM l GROUP BY season, season_type, feature
 )
-SELECT season, season_type, feature, corr,
-       row_number() OVER (PARTITION BY season, season_type ORDER BY corr DESC NULLS LAST, feature)::INT AS position
+SELECT season, season_type, replace(feature, '_pg', '') AS feature, corr,
+       row_number() OVER (PARTITION BY season, season_type ORDER BY corr DESC NULLS LAST, c.feature)::INT AS position
 FROM c

@@ -42,7 +42,7 @@ def team_stat_win_drivers(spark: SparkSession, root: str, season: str = SEASON,
 def win_drivers_by_season(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of each per-game statistic with wins, per season and type."""
     rates = team_rates(spark, root)
-    return _drivers(rates, GROUP, False).select(*GROUP, "feature", "corr", "position")
+    return _drivers(rates, GROUP, False).select(*GROUP, F.regexp_replace("feature", "_pg$", "").alias("feature"), "corr", "position")
 
 
 def team_rating_ranks(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,11 @@ def store_root(spark: SparkSession) -> str:
     ckpt = _conf(spark, "spark.checkpoint.dir")
     if ckpt:
         return ckpt.rstrip("/") + "/mixlens-store"
-    warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
+    warehouse = _conf(spark, "spark.sql.warehouse.dir")
+    if not warehouse:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set mixlens.store.dir or spark.checkpoint.dir to a folder that all executors share")
+        warehouse = "spark-warehouse"
     return warehouse.rstrip("/") + "/mixlens-store"
 
 
@@ -72,6 +76,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
     """Write ``df`` to ``path``; with ``partition_by`` only the partitions it holds are replaced."""
     writer = df.write.mode("overwrite").format(fmt)
@@ -83,8 +92,16 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fm
 def write_and_reload(
     spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Write ``df`` and return the stored table: cuts the lineage and makes reruns idempotent."""
-    write_table(df, path, partition_by)
+    """Replace the whole table at ``path`` by ``df`` and return it as stored.
+
+    Partitions that ``df`` no longer holds go as well.  Rows are brought together by partition before
+    the write, in files of about the size that adaptive execution aims at.
+    """
+    if partition_by:
+        df.hint("rebalance", *partition_by).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    else:
+        write_table(df, path)
     stored = spark.read.parquet(path)
     return stored.select(*df.columns)
 
@@ -127,7 +144,8 @@ def result_sink(
 
 def csv_sink(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Headed delimited text export, one folder of part files per partition value."""
-    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
+    writer = df.write.mode("overwrite").option("header", True).option("escape", '"').options(
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.csv(path)

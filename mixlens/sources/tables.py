@@ -45,7 +45,7 @@ def read_slice(spark: SparkSession, root: str, name: str, **selectors) -> DataFr
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A headed delimited text table; types come from ``schema`` or are inferred."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("escape", '"')
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 

@@ -47,7 +47,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str
 
 def upsert_stream(spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
                   keys: Sequence[str], order: str = "loaded_at", glob: str | None = None,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int = 1000) -> DataFrame:
     """Consume every delivery file under ``source`` not yet seen, upsert it, and return the table.
 
     Runs with an ``availableNow`` trigger: all pending files, ``files_per_batch``

@@ -253,15 +253,19 @@ def test_ward_on_duplicates_matches_unweighted(spark):
 
 
 def test_bounded_exact_quantiles_equal_percentile(spark, odd):
-    from mixlens.operators.profile import grouped_quantiles
+    from pyspark.sql import functions as F
+
+    from mixlens.functions.columns import nan_to_null
+    from mixlens.operators.profile import exact_quantiles
     from mixlens.plans.archetypes import RULE_SHARES, usage_rows
 
     usage = usage_rows(spark, odd, None, None)
     by = ["season", "season_type"]
-    fast = grouped_quantiles(usage, RULE_SHARES, [0.25, 0.75], by)
-    bounded = grouped_quantiles(usage, RULE_SHARES, [0.25, 0.75], by, buffer_limit=0)
+    wide = usage.groupBy(*by).agg(*[F.percentile(nan_to_null(c), [0.25, 0.75]).alias(c) for c in RULE_SHARES]).collect()
+    bounded = exact_quantiles(usage, RULE_SHARES, [0.25, 0.75], by)
     key = lambda r: (r["season"], r["season_type"], r["feature"], r["q"])
-    want = {key(r): r["threshold"] for r in fast.collect()}
+    want = {(r["season"], r["season_type"], c, q): r[c][i] if r[c] else None
+            for r in wide for c in RULE_SHARES for i, q in enumerate((0.25, 0.75))}
     got = {key(r): r["threshold"] for r in bounded.collect()}
     assert want.keys() == got.keys()
     for k, v in want.items():
