@@ -140,7 +140,7 @@ class BatchEncoder:
     models get whole texts as their units.
     """
 
-    MOST_UNITS = 1_000_000
+    MOST_UNITS = 300_000
 
     def __init__(self, data: bytes, verify: bool, threads: int) -> None:
         import sentencepiece
@@ -240,7 +240,7 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     return source.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def _portions(batch: pa.RecordBatch, chars: int = 4_000_000) -> Iterator[tuple[pa.Array, list[str]]]:
+def _portions(batch: pa.RecordBatch, chars: int = 1_000_000) -> Iterator[tuple[pa.Array, list[str]]]:
     """Slices of a batch with about ``chars`` characters each, so that tokens never fill the memory."""
     texts, start, size = batch.column(1).to_pylist(), 0, 0
     for stop, text in enumerate(texts, 1):
