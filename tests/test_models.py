@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixlens.functions.stats import t_two_sided_p
+from mixlens.operators.clustering import prefix_silhouettes
 from mixlens.plans import archetype_models, playtypes, segments
 from mixlens.plans.archetypes import EXPOSURE_COLUMNS
 from mixlens.presets import DISCRIMINANT_SHARES, OFFENSIVE_SHARES
@@ -142,18 +143,34 @@ def test_redundancy_order_matches_numpy(spark, small):
 
 
 def test_cluster_sweep_scores_every_candidate(spark, small):
-    n = segments._filled_mixed(spark, small, "2024-25", "Regular Season").count()
+    points = segments._filled_mixed(spark, small, "2024-25", "Regular Season").collect()
     order = [r["feature"] for r in segments.redundancy_order(spark, small).orderBy("position").collect()]
     rows = segments.cluster_sweep(spark, small).collect()
-    assert len(rows) == len(segments.METHODS + [("kmeans", "euclidean")]) * len(segments.SWEEP_KS)
-    assert {(r["method"], r["k"]) for r in rows} == {(r["method"], k) for r in rows for k in segments.SWEEP_KS}
+    assert len({(r["n_features"], r["method"], r["metric"], r["k"]) for r in rows}) == len(rows) == 20 * 44
     for r in rows:
-        assert list(r["features"]) == order[:2]
-        assert sum(r["sizes"].values()) == n
-        assert len(r["sizes"]) <= r["k"]
-        assert r["silhouette"] is None or -1.0 <= r["silhouette"] <= 1.0
-    best = min(rows, key=lambda r: r["position"])
-    assert best["silhouette"] == max(r["silhouette"] for r in rows if r["silhouette"] is not None)
+        assert list(r["features"]) == order[:r["n_features"]]
+        assert sum(r["sizes"].values()) == len(points) and set(r["sizes"]) == set(range(r["k"]))
+        assert [r["sizes"][i] for i in range(r["k"])] == sorted(r["sizes"].values(), reverse=True)
+        assert -1.0 <= r["silhouette"] <= 1.0
+
+
+def test_prefix_silhouettes_match_brute_force(spark):
+    rng = np.random.default_rng(3)
+    x, labels = rng.normal(size=(60, 3)), np.stack([rng.integers(0, k, 60) for k in (2, 4, 2, 4)], axis=1)
+    labels[:, 3] = np.where(np.arange(60) == 0, 3, labels[:, 3] % 3)  # a segment of one point
+    frame = spark.createDataFrame([(i * 7919, x[i].tolist(), labels[i].tolist()) for i in range(60)],
+                                  "_h long, _x array<double>, _l array<int>")
+    got = {(r["width"], r["candidate"]): r["silhouette"]
+           for r in prefix_silhouettes(frame, [2, 3], [2, 4], anchor_rows=20, point_rows=25).collect()}
+    for at, (width, candidate) in enumerate([(2, 0), (2, 1), (3, 0), (3, 1)]):
+        dist = np.sqrt(((x[:, None, :width] - x[None, :, :width]) ** 2).sum(axis=2))
+        values = []
+        for i, own in enumerate(labels[:, at]):
+            mine = labels[:, at] == own
+            a = dist[i, mine].sum() / max(1, mine.sum() - 1)
+            b = min(dist[i, labels[:, at] == c].mean() for c in set(labels[:, at]) - {own})
+            values.append((b - a) / max(a, b) if mine.sum() > 1 else 0.0)
+        assert got[width, candidate] == pytest.approx(np.mean(values))
 
 
 def test_sampled_silhouette_estimates_the_exact_one(spark, small):

@@ -243,10 +243,10 @@ def test_ward_on_duplicates_matches_unweighted(spark):
     # Repeated rows collapse into weighted micro-clusters; the cut is the same as on the raw rows.
     rows = [(i, float(v)) for i, v in enumerate([0, 0, 1, 1, 10, 10, 11, 30])]
     df = spark.createDataFrame(rows, "id long, x double")
-    micro, labelled, exact = micro_clusters(df, ["x"])
-    assert exact and micro.count() == 5
-    labels = agglomerative_labels(micro, ["x"], [("ward", "euclidean")], [3])
-    seg = {r["id"]: r["segment"] for r in labelled.join(labels, "_m").collect()}
+    centres, weights, labelled = micro_clusters(df, ["x"])
+    assert sorted(zip(centres[:, 0], weights)) == [(0, 2), (1, 2), (10, 2), (11, 1), (30, 1)]
+    labels = agglomerative_labels(spark, centres, weights, [("ward", "euclidean")], [3])[1, "ward", "euclidean", 3]
+    seg = {r["id"]: labels[r["_m"]] for r in labelled.collect()}
     raw = cut_tree(8, merge_sequence(np.array([[r[1]] for r in rows]), np.ones(8), "ward", "euclidean"), 3)
     pairs = {(seg[i], raw[i]) for i in range(8)}
     assert len(pairs) == 3
@@ -311,30 +311,28 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert l1 == l7
 
 
-def test_agglomerative_beyond_the_micro_bound_is_marked_approximate(spark):
+def test_agglomerative_merges_a_bounded_summary(spark):
     rng = np.random.default_rng(4)
     x = np.vstack([rng.normal(loc=c, scale=0.1, size=(40, 2)) for c in (0.0, 5.0)])
     df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id long, a double, b double")
-    micro, rows, exact = micro_clusters(df, ["a", "b"], max_micro=10)
-    assert not exact and micro.count() <= 10
-    labels = agglomerative_labels(micro, ["a", "b"], [("ward", "euclidean")], [2])
-    seg = {r["id"]: r["segment"] for r in rows.join(labels, "_m").collect()}
+    centres, weights, rows = micro_clusters(df, ["a", "b"], max_micro=10)
+    assert len(centres) == 10 and weights.sum() == 80
+    labels = agglomerative_labels(spark, centres, weights, [("ward", "euclidean")], [2])[2, "ward", "euclidean", 2]
+    seg = {r["id"]: labels[r["_m"]] for r in rows.collect()}
     assert len(seg) == 80
     assert len({seg[i] for i in range(40)}) == 1 and len({seg[i] for i in range(40, 80)}) == 1
 
 
-def test_kmeans_grouped_reduce_equals_direct_reduce(spark, monkeypatch):
+def test_kmeans_does_not_depend_on_the_number_of_tasks(spark, monkeypatch):
     import mixlens.operators.clustering as clustering
 
     rng = np.random.default_rng(5)
     rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(300, 2)))]
     df = spark.createDataFrame(rows, "id long, a double, b double")
     configs = [KMeansConfig(["a", "b"], 2), KMeansConfig(["a", "b"], 4)]
-    direct = kmeans_restarts(df, ["id"], configs, restarts=6)
-    # Many small tasks, and every partial sum goes through the grouped aggregation.
+    few = kmeans_restarts(df, ["id"], configs, restarts=6)
     monkeypatch.setattr(clustering, "POINTS_PER_TASK", 40)
-    monkeypatch.setattr(clustering, "DIRECT_REDUCE_PARTITIONS", 0)
-    grouped = kmeans_restarts(df, ["id"], configs, restarts=6)
-    for d, g in zip(direct, grouped):
+    many = kmeans_restarts(df, ["id"], configs, restarts=6)
+    for d, g in zip(few, many):
         assert d.cost == pytest.approx(g.cost) and np.allclose(d.centres, g.centres)
         assert np.allclose(d.costs, g.costs)
