@@ -1,5 +1,8 @@
 """Removal of repeated runs of lines by distributed prefix doubling.
 
+A run counts as repeated if it has a minimum number of lines, or is a single line of many words: a
+passage is often one long line.
+
 The corpus is a sequence of line ids, document after document.  Doubling names the suffixes of that
 sequence by their first 1, 2, 4, ... lines: the name for twice the length comes from a pair of names,
 and a name is the first place where its lines stand, so equal names mean equal lines.  Suffixes with
@@ -20,41 +23,50 @@ from pyspark.sql import functions as F
 
 from mixlens.llm.common import stored
 
+BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
 
-def _line_ids(text: Column) -> Column:
-    """128-bit ids of the lines of ``text``; lines without a word get null."""
-    return F.transform(F.split(text, "\n", -1), lambda line: F.when(
-        line.rlike(WORD), F.struct(F.xxhash64(line).alias("h"), F.xxhash64(line, F.lit(1)).alias("g"))))
+
+def _line_ids(text: Column, long_words: int) -> Column:
+    """128-bit ids of the lines of ``text`` and whether they hold ``long_words`` words; null without a word."""
+    many = f"^{BLANK}*+(?:{WORD}++{BLANK}++){{{long_words - 1}}}{WORD}"
+    return F.transform(F.split(text, "\n", -1), lambda line: F.when(line.rlike(WORD), F.struct(
+        F.xxhash64(line).alias("h"), F.xxhash64(line, F.lit(1)).alias("g"),
+        ((F.length(line) >= 2 * long_words - 1) & line.rlike(many)).alias("long"))))
 
 
-def _shared(suffixes: DataFrame, key: list[str]) -> DataFrame:
+def _shared(suffixes: DataFrame, key: list[str], *more: Column) -> DataFrame:
     """The suffixes whose ``key`` stands in more than one place; ``name`` is the first of these places."""
     first = F.min(F.struct("doc", "seq")).alias("first")
     classes = suffixes.groupBy(*key).agg(first, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return suffixes.join(classes, key).select("doc", "seq", F.col("first").alias("name"))
+    return suffixes.join(classes, key).select("doc", "seq", F.col("first").alias("name"), *more)
+
 
+def repeated_lines(docs: DataFrame, min_lines: int = 2, long_words: int = 50) -> DataFrame:
+    """Lines (``doc``, ``seq``) that belong to a later copy of a repeated run.
 
-def repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Lines (``doc``, ``seq``) that belong to a later copy of a run of ``min_lines`` lines or more.
+    A run has ``min_lines`` lines or more, or is one line of ``long_words`` words or more.
 
     ``docs`` has ``doc``, an orderable key, and ``body``.  ``seq`` counts the lines that hold a word;
     runs do not cross documents, and lines without a word are neither compared nor counted.
     """
-    lines = docs.select("doc", F.posexplode(F.filter(_line_ids(F.col("body")), lambda x: x.isNotNull())).alias("seq", "id"))
-    suffixes, length = stored(_shared(lines, ["id"]), "suffixes"), 1
+    worded = F.filter(_line_ids(F.col("body"), long_words), lambda x: x.isNotNull())
+    lines = docs.select("doc", F.posexplode(worded).alias("seq", "id"))
+    single = stored(_shared(lines, ["id"], F.col("id.long").alias("long")), "suffixes")
+    suffixes, length = single, 1
     while length < min_lines:
         step = min(length, min_lines - length)
         after = suffixes.select("doc", (F.col("seq") - step).alias("seq"), F.col("name").alias("next"))
         pairs = suffixes.join(after, ["doc", "seq"])
         suffixes, length = stored(_shared(pairs, ["name", "next"]), "suffixes"), length + step
-    copies = suffixes.where(F.struct("doc", "seq") != F.col("name"))
+    later = F.struct("doc", "seq") != F.col("name")
+    copies, passages = suffixes.where(later), single.where(F.col("long") & later)
     covered = F.explode(F.sequence("seq", F.col("seq") + (min_lines - 1))).alias("seq")
-    return copies.select("doc", covered).distinct()
+    return copies.select("doc", covered).unionByName(passages.select("doc", "seq")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_lines: int = 2) -> DataFrame:
+                        min_lines: int = 2, long_words: int = 50) -> DataFrame:
     """``docs`` without later copies of repeated line runs, plus ``lines_removed``.
 
     The first copy in order of id stays.  A null text stays null.  Rows that repeat id and text count
@@ -63,7 +75,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     bodies = docs.where(F.col(text_col).isNotNull()).select(key.alias("doc"), F.col(text_col).alias("body"))
-    removed = (repeated_lines(bodies.dropDuplicates(["doc"]), min_lines).groupBy("doc")
+    removed = (repeated_lines(bodies.dropDuplicates(["doc"]), min_lines, long_words).groupBy("doc")
                .agg(F.sort_array(F.collect_set("seq")).alias("gone")))
     whole = docs.select(key.alias("doc"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     joined = whole.join(removed, "doc", "left")

@@ -146,6 +146,14 @@ def test_line_runs_against_brute_force(spark, run):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, min_lines=run).collect()} == want
 
 
+def test_one_long_line_is_a_run_of_its_own(spark):
+    passage, shorter = " ".join(f"w{i}" for i in range(50)), "\t ".join(f"w{i}" for i in range(49)) + " "
+    docs = spark.createDataFrame([(i, f"only {i}\n{shorter}\nmiddle {i}\n  {passage}\nend {i}") for i in range(3)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got[0].count("\n") == 4
+    assert all(got[i] == f"only {i}\n{shorter}\nmiddle {i}\nend {i}" for i in (1, 2))
+
+
 @pytest.mark.parametrize("group", [50_000, 1])
 def test_repeated_spans_against_brute_force(spark, group):
     pick, length = random.Random(5), 80
