@@ -95,17 +95,36 @@ def first_per_key(df: DataFrame, key: Sequence[str], value: str, order: Sequence
     return df.groupBy(*key).agg(F.min(packed)["_v"].alias(out or value))
 
 
-def rank_min(df: DataFrame, specs: Sequence[tuple[str, bool, str]], by: Sequence[str] = ()) -> DataFrame:
+def rank_min(df: DataFrame, specs: Sequence[tuple[str, bool, str]], by: Sequence[str] = (),
+             ranges: int = 1024) -> DataFrame:
     """Competition ranks (1, 2, 2, 4) per ``by``; a NULL value gets a NULL rank and takes no place.
 
-    ``specs`` holds ``(column, descending, output)``.
+    ``specs`` holds ``(column, descending, output)``; columns are numeric and compared as doubles, NaN
+    being the largest.  Rows are counted per distinct value, and the counts added up within ``ranges``
+    equal parts of each group's span of values and over those parts, so no task sorts a whole group.
     """
+    group = F.struct(F.lit(0), *by)
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("spec"), F.col(column).cast("double").alias("value"))
+                                for i, (column, _, _) in enumerate(specs)]))
+    counts = (df.select(group.alias("group"), cells.alias("cell")).where("cell.value is not null")
+              .groupBy("group", "cell.spec", "cell.value").agg(F.count(F.lit(1)).alias("n")))
+    key, low, high = ["group", "spec"], F.col("low"), F.col("high")
+    ends = counts.groupBy(*key).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    part = F.when(high > low, F.floor((F.col("value") - low) / (high - low) * ranges)).otherwise(0)
+    parted = counts.join(ends, key).withColumn("part", part)
+    whole = Window.partitionBy(*key)
+    sums = parted.groupBy(*key, "part").agg(F.sum("n").alias("size")).select(
+        *key, "part", (F.sum("size").over(whole.orderBy("part")) - F.col("size")).alias("before"),
+        F.sum("size").over(whole).alias("total"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy(*key, "part").orderBy("value"))
+    ranks = parted.join(sums, [*key, "part"]).select(*key, "value", "n", "total", upto.alias("upto"))
     out = df
-    for column, descending, name in specs:
-        order = F.col(column).desc() if descending else F.col(column).asc()
-        # NULLs form their own partition, so they neither take a place nor get a rank.
-        w = Window.partitionBy(*by, F.col(column).isNull()).orderBy(order)
-        out = out.withColumn(name, F.when(F.col(column).isNotNull(), F.rank().over(w)).cast("bigint"))
+    for i, (column, descending, name) in enumerate(specs):
+        rank = F.col("total") - F.col("upto") + 1 if descending else F.col("upto") - F.col("n") + 1
+        found = ranks.where(F.col("spec") == i).select(
+            F.col("group").alias("_group"), F.col("value").alias("_value"), rank.cast("bigint").alias(name))
+        same = (group == F.col("_group")) & (F.col(column).cast("double") == F.col("_value"))
+        out = out.join(found, same, "left").drop("_group", "_value")
     return out
 
 

@@ -63,6 +63,18 @@ def test_rank_min_ties_share_lowest_rank_and_nulls_take_no_place(spark):
     assert got == {1: 1, 2: 2, 3: 2, 4: 4, 5: None}
 
 
+@pytest.mark.parametrize("odd", [[], [float("nan")], [float("inf"), float("-inf"), float("nan")]])
+def test_rank_min_equals_a_window_in_every_group(spark, odd):
+    rows = [(i, None if i % 5 == 0 else f"g{i % 3}", None if i % 11 == 0 else float(i * 37 % 50), float(i % 7)) for i in range(200)]
+    rows += [(200 + i, "g1", v, v) for i, v in enumerate(odd * 2)]
+    df = spark.createDataFrame(rows, "id long, g string, a double, b double")
+    got = rank_min(df, [("a", True, "ra"), ("b", False, "rb")], by=["g"], ranges=8)
+    want = df.selectExpr("*", "if(a is null, null, rank() over (partition by g, a is null order by a desc)) ra",
+                         "rank() over (partition by g order by b) rb")
+    pick = lambda frame: {r.id: (r.ra, r.rb) for r in frame.collect()}
+    assert got.count() == len(rows) and pick(got) == pick(want)
+
+
 def test_top_n_ties_go_to_lower_key(spark):
     rows = [(1, i, 10.0 if i < 12 else 5.0) for i in range(1, 13)]
     df = spark.createDataFrame(rows, "g long, k long, v double")
