@@ -25,8 +25,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without later copies of repeated line runs; those of which no word is left go."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    """Documents without later copies of repeated runs and sentence lines; those of which no word is left go."""
+    cleaned = line_dedup.drop_repeated_lines(docs, long_words=line_dedup.SENTENCE_WORDS)
     left = cleaned.where((F.col("lines_removed") == 0) | F.col("text").rlike(line_dedup.WORD))
     changed = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", changed.cast("long")).select(*docs.columns)

@@ -36,8 +36,9 @@ def document_tokens(spark: SparkSession, root: str, model_file: str | None = Non
 
 
 def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without later copies of line runs that the corpus repeats."""
-    return line_dedup.drop_repeated_lines(read_table(spark, root, "documents")).select("doc_id", "lines_removed", "text")
+    """Every document without later copies of line runs and sentence lines that the corpus repeats."""
+    cleaned = line_dedup.drop_repeated_lines(read_table(spark, root, "documents"), long_words=line_dedup.SENTENCE_WORDS)
+    return cleaned.select("doc_id", "lines_removed", "text")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Removal of repeated runs of lines by distributed prefix doubling.
 
-A run counts as repeated if it has a minimum number of lines, or is a single line of many words: a
-passage is often one long line.
+A run counts as repeated if it has a minimum number of lines, or is a single line with enough words: a
+passage is often one long line, and a notice or a slogan is often one sentence.
 
 The corpus is a sequence of line ids, document after document.  Doubling names the suffixes of that
 sequence by their first 1, 2, 4, ... lines: the name for twice the length comes from a pair of names,
@@ -25,11 +25,16 @@ from mixlens.llm.common import stored
 
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
+#: Words from which on a line counts as a sentence.
+SENTENCE_WORDS = 5
+#: Letters that stand for one word where a script puts no blanks between words.
+WORD_LETTERS = 5
 
 
 def _line_ids(text: Column, long_words: int) -> Column:
     """128-bit ids of the lines of ``text`` and whether they hold ``long_words`` words; null without a word."""
-    many = f"^{BLANK}*+(?:{WORD}++{BLANK}++){{{long_words - 1}}}{WORD}"
+    many = (f"^{BLANK}*+(?:{WORD}++{BLANK}++){{{long_words - 1}}}{WORD}"
+            rf"|^(?:\P{{L}}*+\p{{L}}){{{WORD_LETTERS * long_words}}}")
     return F.transform(F.split(text, "\n", -1), lambda line: F.when(line.rlike(WORD), F.struct(
         F.xxhash64(line).alias("h"), F.xxhash64(line, F.lit(1)).alias("g"),
         ((F.length(line) >= 2 * long_words - 1) & line.rlike(many)).alias("long"))))
@@ -45,7 +50,8 @@ def _shared(suffixes: DataFrame, key: list[str], *more: Column) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_lines: int = 2, long_words: int = 50) -> DataFrame:
     """Lines (``doc``, ``seq``) that belong to a later copy of a repeated run.
 
-    A run has ``min_lines`` lines or more, or is one line of ``long_words`` words or more.
+    A run has ``min_lines`` lines or more, or is one line of ``long_words`` words or more (or of
+    ``WORD_LETTERS`` times as many letters).  ``SENTENCE_WORDS`` makes every sentence line a run.
 
     ``docs`` has ``doc``, an orderable key, and ``body``.  ``seq`` counts the lines that hold a word;
     runs do not cross documents, and lines without a word are neither compared nor counted.

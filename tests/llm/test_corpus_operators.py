@@ -14,7 +14,8 @@ import pytest
 import sentencepiece
 import xxhash
 
-from mixlens.llm import (chat, decontamination, line_dedup, quality_classifier, quality_rules, repeated_spans,
+import corpus_pipeline
+from mixlens.llm import (chat, decontamination, jobs, line_dedup, quality_classifier, quality_rules, repeated_spans,
                          sentencepiece_backend, sharding, simhash, warc)
 from mixlens.llm.common import shared_folder
 from mixlens.llm.components import connected_components
@@ -154,6 +155,16 @@ def test_one_long_line_is_a_run_of_its_own(spark):
     assert all(got[i] == f"only {i}\n{shorter}\nmiddle {i}\nend {i}" for i in (1, 2))
 
 
+def test_a_repeated_sentence_line_goes_from_every_later_document(spark, tmp_path):
+    notice, unspaced, short = "Licensed under CC BY-NC 4.0.", "这是一个没有空格的句子" * 3, " " * 40 + "} // end " + "-" * 40
+    texts = [f"{notice}\nfirst {i}\n{unspaced}\nsecond {i}\n{short}\nthird {i}" for i in range(3)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    want = {0: texts[0]} | {i: f"first {i}\nsecond {i}\n{short}\nthird {i}" for i in (1, 2)}
+    assert {r.doc_id: r.text for r in jobs.repeated_line_removal(spark, str(tmp_path)).collect()} == want
+    assert {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()} == want
+
+
 @pytest.mark.parametrize("group", [50_000, 1])
 def test_repeated_spans_against_brute_force(spark, group):
     pick, length = random.Random(5), 80
