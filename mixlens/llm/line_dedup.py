@@ -36,7 +36,7 @@ def _line_ids(text: Column, long_words: int) -> Column:
     many = (f"^{BLANK}*+(?:{WORD}++{BLANK}++){{{long_words - 1}}}{WORD}"
             rf"|^(?:\P{{L}}*+\p{{L}}){{{WORD_LETTERS * long_words}}}")
     return F.transform(F.split(text, "\n", -1), lambda line: F.when(line.rlike(WORD), F.struct(
-        F.xxhash64(line).alias("h"), F.xxhash64(line, F.lit(1)).alias("g"),
+        F.xxhash64(line).alias("h"), F.xxhash64(F.lit(1), line).alias("g"),
         ((F.length(line) >= 2 * long_words - 1) & line.rlike(many)).alias("long"))))
 
 

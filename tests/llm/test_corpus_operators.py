@@ -165,6 +165,24 @@ def test_a_repeated_sentence_line_goes_from_every_later_document(spark, tmp_path
     assert {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()} == want
 
 
+def test_lines_with_one_hash_in_common_are_no_copies(spark):
+    odd, multiplier, size = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 2**64
+
+    def state(part):  # of the hash's third lane after one part, from Spark's seed
+        mixed = (42 + int.from_bytes(part, "little") * multiplier) % size
+        return (mixed << 31 | mixed >> 33) * odd % size
+
+    pick, first, second, other = random.Random(1), b"abcdefgh", b"ijklmnop", b"\xff"
+    while not (other.isascii() and other.decode().isprintable()):
+        start = bytes(pick.choices(b"abcdefghijklmnopqrstuvwxyz", k=8))
+        shift = (state(first) - state(start)) * pow(multiplier, -1, size)
+        other = ((int.from_bytes(second, "little") + shift) % size).to_bytes(8, "little")
+    lines = [("x" * 16 + a.decode() + "y" * 24 + b.decode() + "z" * 8) for a, b in ((first, second), (start, other))]
+    assert lines[0] != lines[1] and len({xxhash.xxh64_intdigest(x, 42) for x in lines}) == 1
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [r.text for r in line_dedup.drop_repeated_lines(docs, min_lines=1).sort("doc_id").collect()] == lines
+
+
 @pytest.mark.parametrize("group", [50_000, 1])
 def test_repeated_spans_against_brute_force(spark, group):
     pick, length = random.Random(5), 80
