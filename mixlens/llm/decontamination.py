@@ -4,7 +4,8 @@ A document is compared with every benchmark item it shares a run of words with.
 hashes over ``min_match`` words find the shared seeds; neighbouring seeds join into maximal matches;
 then the longest match is marked first, and again, without overlap in either text, until none of
 ``min_match`` words is left.  The marked share of the item is its coverage.  As tiles may stand in any
-order, a passage that was cut up and rearranged is found as well as a verbatim one.
+order, a passage that was cut up and rearranged is found as well as a verbatim one.  An item of fewer
+than ``min_match`` words is one seed as a whole and must stand in the text word for word.
 
 The benchmark is the query set: it is taken in blocks of bounded size, and each block travels to the
 documents, so documents are never shuffled.
@@ -64,14 +65,17 @@ class SeedIndex:
 
     def __init__(self, items: list[tuple[object, str]], min_match: int) -> None:
         self.width, self.items, self.words = min_match, [], {}
-        hashes, owners, places = [], [], []
+        hashes, owners, places, short = [], [], [], {}
         for key, text in items:
             ids = np.array([self.words.setdefault(w, len(self.words)) for w in WORD.findall(text.lower())], np.int64)
             seeds = rolling_hashes(ids, min_match)
             hashes.append(seeds)
             owners.append(np.full(len(seeds), len(self.items)))
             places.append(np.arange(len(seeds)))
+            if 0 < len(ids) < min_match:
+                short.setdefault(len(ids), []).append((rolling_hashes(ids, len(ids))[0], len(self.items)))
             self.items.append((key, len(ids)))
+        self.short = {n: tuple(map(np.array, zip(*found))) for n, found in short.items()}
         joined = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
         order = np.argsort(joined, kind="stable")
         self.hashes = joined[order]
@@ -81,7 +85,15 @@ class SeedIndex:
         """Item key, its words, covered words, tiles and longest tile, for each item with a match."""
         ids = np.array([self.words.get(w, -1) for w in WORD.findall(text.lower())], np.int64)
         gaps = np.concatenate(([0], np.cumsum(ids < 0)))
-        spots = np.flatnonzero(gaps[self.width:] == gaps[:-self.width]) if len(ids) >= self.width else ids[:0]
+
+        def known(width: int) -> np.ndarray:
+            """Where runs of ``width`` words start that the benchmark all knows."""
+            return np.flatnonzero(gaps[width:] == gaps[:-width]) if len(ids) >= width else ids[:0]
+
+        for size, (wholes, owners) in self.short.items():
+            for k in owners[np.isin(wholes, rolling_hashes(ids, size)[known(size)])]:
+                yield self.items[k][0], size, size, 1, size
+        spots = known(self.width)
         if not len(spots):
             return
         seeds = rolling_hashes(ids, self.width)[spots]
@@ -121,8 +133,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                min_coverage: float = 0.7) -> DataFrame:
     """Pairs of a document and a benchmark item that it covers to at least ``min_coverage``.
 
-    Words are compared in lower case without punctuation.  Null texts match nothing, nor do items of
-    fewer than ``min_match`` words.  Repeated documents give repeated rows, repeated items one.
+    Words are compared in lower case without punctuation.  An item of fewer than ``min_match`` words
+    matches where all its words stand in a row.  Null texts match nothing, nor do items without a word.
+    Repeated documents give repeated rows, repeated items one.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).where(F.col("body").isNotNull())
     id_kind = source.schema[0].dataType.simpleString()

@@ -222,6 +222,15 @@ def test_tiling_finds_rearranged_passages(spark):
     assert decontamination.find_leaks(docs, bench.where("false")).count() == 0
 
 
+def test_short_items_match_as_a_whole(spark):
+    docs = documents(spark, ["So: who wrote HAMLET?", "who wrote it, Hamlet", "wrote Hamlet", "He wrote Hamlet. Who wrote Hamlet, who wrote Hamlet"])
+    bench = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "..."), (3, "it"), (4, "so who wrote hamlet then")], "item_id long, text string")
+    rows = decontamination.find_leaks(docs, bench).where("doc_id > 0").collect()
+    assert sorted((r.doc_id, r.item_id, r.item_words, r.covered_words, r.n_tiles, r.coverage) for r in rows) == [
+        (1, 3, 1, 1, 1, 1.0), (3, 1, 3, 3, 1, 1.0)]
+    assert {r.doc_id for r in decontamination.drop_leaks(docs, bench).collect()} == {None, 2}
+
+
 def test_tiles_are_longest_first_and_do_not_overlap():
     assert decontamination.tiles([(0, 0, 10), (5, 20, 12)], 5) == [(5, 20, 12), (0, 0, 5)]
     assert decontamination.tiles([(0, 0, 8), (0, 50, 8)], 5) == [(0, 0, 8)]
