@@ -4,7 +4,8 @@ The model file is a protobuf message.  This module reads the fields it needs fro
 same tokenizer from the other library's parts: the normaliser (with its compiled character map), the
 metaspace marker, the pieces with their unigram scores or, for a byte-pair model, the merges they
 imply, and byte fallback.  Batches are encoded by several threads.  ``encode_documents`` can compare
-every text's ids with those of the ``sentencepiece`` library and reports the outcome per row.
+every text's ids with those that the ``sentencepiece`` library gives for the text as it stands, and
+reports the outcome per row.  ``decode_documents`` turns ids back into texts.
 """
 
 from __future__ import annotations
@@ -133,6 +134,28 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     return tokenizer
 
 
+class PieceDecoder:
+    """Turns token ids into text; bytes that are no UTF-8 become replacement characters."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self.spelled = [self.spell(piece, kind) for piece, _, kind in model.pieces]
+        # The blank that encoding puts before a text belongs to the first piece, if that is a plain one.
+        strips = model.dummy_prefix or model.remove_extra_blanks
+        self.blank_first = {i for i, (piece, _, kind) in enumerate(model.pieces)
+                            if strips and piece.startswith(MARKER) and kind in (NORMAL, USER_DEFINED)}
+
+    @staticmethod
+    def spell(piece: str, kind: int) -> bytes:
+        if kind == BYTE:
+            return bytes([int(piece[1:-1], 16)])
+        return {CONTROL: "", UNKNOWN: " ⁇ "}.get(kind, piece.replace(MARKER, " ")).encode()
+
+    def decode(self, ids: list[int]) -> str:
+        text = b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace")
+        first = next((i for i in ids if self.spelled[i]), None)
+        return text[1:] if first in self.blank_first else text
+
+
 class BatchEncoder:
     """Encodes batches of texts, each distinct word once.
 
@@ -149,7 +172,7 @@ class BatchEncoder:
         self.normalizer = build_tokenizer(model).normalizer
         self.core = build_tokenizer(model)
         self.core.normalizer = normalizers.Sequence([])
-        self.core.decoder = decoders.Sequence([decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()])
+        self.decoder = PieceDecoder(model)
         self.plain = not model.character_map and not model.remove_extra_blanks
         self.prefix = " " if model.dummy_prefix else ""
         by_word = (not any(MARKER in piece.lstrip(MARKER) for piece, _, _ in model.pieces)
@@ -169,35 +192,26 @@ class BatchEncoder:
         """Start with no known units."""
         self.known: dict[str, int] = {}
         self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
-        self.good, self.same = np.zeros(0, bool), np.zeros(0, bool)
 
     def learn(self, units: list[str]) -> None:
-        """Encode new units, decode them again and compare them with the reference."""
+        """Encode new units."""
         ids = [e.ids for e in self.core.encode_batch_fast(units, add_special_tokens=False)]
-        spelled = [unit.replace(MARKER, " ") for unit in units]
-        back = self.core.decode_batch(ids, skip_special_tokens=False)
-        told = ids
-        if self.reference:
-            told = self.reference.encode([s.removeprefix(self.prefix) for s in spelled], num_threads=self.threads)
-            if self.prefix and MARKER in units:  # a last blank: the reference sees it only behind a word
-                told[units.index(MARKER)] = [self.reference.piece_to_id(MARKER)]
         self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))))
         self.ids = np.concatenate((self.ids, np.fromiter(itertools.chain.from_iterable(ids), np.int32)))
-        self.good = np.concatenate((self.good, np.array([a == b for a, b in zip(back, spelled)], bool)))
-        self.same = np.concatenate((self.same, np.array([a == b for a, b in zip(ids, told)], bool)))
 
     def encode(self, texts: list[str]) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-        """Ids, and whether they decode to the text and equal the reference's, for each text."""
+        """Ids, and whether they decode to the text and equal the reference's, for each text.
+
+        The reference gets the texts as they stand, so its own normaliser and word bounds count.
+        """
         if len(self.known) > self.MOST_UNITS:
             self.forget()
         before, known = len(self.known), self.known
-        codes, counts, intact = [], [0], []
+        codes, counts = [], [0]
         for text in texts:
-            clean = self.normalized(text)
-            found = self.units(clean)
+            found = self.units(self.normalized(text))
             codes += [known.setdefault(unit, len(known)) for unit in found]
             counts.append(len(found))
-            intact.append(clean.replace(MARKER, " ") == self.prefix * bool(text) + text)
         self.learn(list(itertools.islice(known, before, None)))
         codes, ends = np.array(codes, np.int64), np.cumsum(counts)
         sizes = self.sizes[codes]
@@ -205,11 +219,13 @@ class BatchEncoder:
         first = (np.cumsum(self.sizes) - self.sizes)[codes]
         flat = self.ids[np.repeat(first - tokens[:-1], sizes) + np.arange(tokens[-1])]
 
-        def every(flags: np.ndarray) -> np.ndarray:
-            return np.diff(np.concatenate(([0], np.cumsum(~flags[codes])))[ends]) == 0
-
-        ids = pa.ListArray.from_arrays(pa.array(tokens[ends], pa.int32()), pa.array(flat))
-        return ids, every(self.good) & intact, every(self.same)
+        bounds = tokens[ends]
+        back, same = np.zeros(len(texts), bool), np.zeros(len(texts), bool)
+        told = self.reference.encode(texts, num_threads=self.threads) if self.reference else [None] * len(texts)
+        for k, text in enumerate(texts):
+            mine = flat[bounds[k]:bounds[k + 1]].tolist()
+            back[k], same[k] = self.decoder.decode(mine) == text, mine == told[k]
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat)), back, same
 
 
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -240,6 +256,23 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     return source.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
+def decode_documents(tokens: DataFrame, model_file: str, id_col: str = "doc_id",
+                     ids_col: str = "token_ids") -> DataFrame:
+    """``id_col`` and ``text`` of every row of token ids; null ids give a null text."""
+    with open(model_file, "rb") as file:
+        shared = tokens.sparkSession.sparkContext.broadcast(file.read())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = PieceDecoder(PieceModel.parse(shared.value))
+        for batch in batches:
+            texts = [decoder.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["id", "text"])
+
+    source = tokens.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
+    schema = f"id {source.schema[0].dataType.simpleString()}, text string"
+    return source.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+
+
 def _portions(batch: pa.RecordBatch, chars: int = 1_000_000) -> Iterator[tuple[pa.Array, list[str]]]:
     """Slices of a batch with about ``chars`` characters each, so that tokens never fill the memory."""
     texts, start, size = batch.column(1).to_pylist(), 0, 0

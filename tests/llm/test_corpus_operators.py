@@ -285,6 +285,26 @@ def test_byte_pair_ids_equal_the_reference_and_decode(spark):
         assert r.round_trip == ("▁" not in text)
 
 
+def test_decoding_token_tables_gives_the_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    told = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = [t for t in SAMPLES if "▁" not in t] + ["The quick brown fox — “jumps”.\n\n\tIndented", " two  blanks "]
+    encoded = sentencepiece_backend.encode_documents(documents(spark, texts), path)
+    got = {r.doc_id: r.text for r in sentencepiece_backend.decode_documents(encoded, path).collect()}
+    assert got == dict(enumerate(texts)) | {None: "stray text"}
+    odd = [[told.bos_id(), *told.encode("some words"), told.eos_id()], [told.unk_id(), *told.encode("a")], [], None]
+    frame = spark.createDataFrame(list(enumerate(odd)), "doc_id long, token_ids array<int>")
+    got = {r.doc_id: r.text for r in sentencepiece_backend.decode_documents(frame, path).collect()}
+    assert got == {i: None if ids is None else told.decode(ids) for i, ids in enumerate(odd)}
+
+
+def test_parity_check_sees_a_fault_in_the_normaliser(unigram_model):
+    encoder = sentencepiece_backend.BatchEncoder(unigram_model, True, 1)
+    encoder.normalized = lambda text: "▁" + text.replace(" ", "▁▁")
+    _, back, same = encoder.encode(["ab cd", "ab"])
+    assert same.tolist() == back.tolist() == [False, True]
+
+
 def test_classifier_holds_on_unseen_documents(spark, small):
     docs, labels = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("documents", "labels"))
     model = quality_classifier.fit(docs, labels.where("doc_id % 3 != 1"))
