@@ -306,6 +306,15 @@ def test_forest_ranks_the_planted_driver_first(spark):
     assert forest_importances(model, ["a", "b", "c"])[0][0] == "b"
 
 
+def test_forest_splits_between_any_two_values(spark):
+    from mixlens.operators.forest import forest_predict, forest_regression
+
+    # Each value stands in 20 rows, so every bootstrap sample has it; the step lies inside a coarse bin.
+    df = spark.createDataFrame([(float(i), 100.0 * (i > 237)) for i in range(240)] * 20, "a double, w double")
+    rows = forest_predict(forest_regression(df, ["a"], "w", trees=10), df, ["a"]).collect()
+    assert all(r["prediction"] == r["w"] for r in rows)
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     rng = np.random.default_rng(8)
     rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(200, 2)))]
