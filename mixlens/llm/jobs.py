@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.llm import (decontamination, line_dedup, quality_classifier, quality_rules, repeated_spans,
-                         sentencepiece_backend, sharding, simhash)
+from mixlens.llm import (decontamination, filter_audit, line_dedup, quality_classifier, quality_rules,
+                         repeated_spans, sentencepiece_backend, sharding, simhash)
 from mixlens.sources.tables import read_table
 
 
@@ -59,3 +59,9 @@ def repeated_span_removal(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without 400-byte strings that the corpus repeats."""
     return repeated_spans.drop_repeated_spans(read_table(spark, root, "documents"), length=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove, repeat and alone would catch, in every order and for each language."""
+    failed = filter_audit.failed_filters(read_table(spark, root, "documents"))
+    return filter_audit.interaction_report(failed, read_table(spark, root, "labels"))
