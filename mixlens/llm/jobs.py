@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.llm import (decontamination, filter_audit, line_dedup, quality_classifier, quality_rules,
-                         repeated_spans, sentencepiece_backend, sharding, simhash)
+from mixlens.llm import (byte_pairs, decontamination, filter_audit, line_dedup, quality_classifier, quality_rules,
+                         repeated_spans, sentencepiece_backend, sharding, simhash, token_alignment)
+from mixlens.llm.common import stored
 from mixlens.sources.tables import read_table
 
 
@@ -65,3 +66,26 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """What five quality filters remove, repeat and alone would catch, in every order and for each language."""
     failed = filter_audit.failed_filters(read_table(spark, root, "documents"))
     return filter_audit.interaction_report(failed, read_table(spark, root, "labels"))
+
+
+def document_byte_tokens(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the bytes they decode to.
+
+    The rank file defaults to the English one in ``TOKENIZER_DIR``.
+    """
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode_documents(read_table(spark, root, "documents"), rank_file)
+    return byte_pairs.decode_documents(encoded, rank_file).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece model overlap in every document.
+
+    The model files lie in ``folder``, or else in ``TOKENIZER_DIR``.
+    """
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = stored(token_alignment.align_documents(read_table(spark, root, "documents"), *files), "aligned")
+    return token_alignment.score_links(aligned, token_alignment.pair_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
