@@ -22,12 +22,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.llm.unit_memory import UnitMemory
+from mixlens.llm.unit_memory import UnitMemory, portions
 
 #: English contractions, letters, digits, other marks (each with a blank before it), blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters of text that are encoded together.
-PORTION_CHARS = 8_000_000
+#: Bytes of text that are encoded together.
+PORTION_BYTES = 4_000_000
 NONE, NO_TOKEN = -1, (1 << 31) - 1
 
 
@@ -102,7 +102,7 @@ class MergeReplay:
         look_up(np.arange(size))
         while waiting:
             rank = heapq.heappop(waiting)
-            at = np.unique(places.pop(rank))
+            at = np.array(sorted(set(places.pop(rank))))
             at = at[pair[at] == rank]  # other merges may have taken one of the two
             at = at[first_of_overlapping(at, right)]
             gone = right[at]
@@ -135,16 +135,6 @@ class BytePairEncoder:
         return self.memory.encode(map(self.split, texts))
 
 
-def portions(batch: pa.RecordBatch, chars: int = PORTION_CHARS) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Keys and texts of a batch (``id``, ``body``) in slices of about ``chars`` characters."""
-    texts, start, size = batch.column(1).to_pylist(), 0, 0
-    for stop, text in enumerate(texts, 1):
-        size += len(text)
-        if size >= chars or stop == len(texts):
-            yield batch.column(0).slice(start, stop - start), texts[start:stop]
-            start, size = stop, 0
-
-
 def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text",
                      pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``id_col``, ``n_tokens`` and ``token_ids`` (binary, 4 bytes an id) of every document.
@@ -159,10 +149,10 @@ def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BytePairEncoder(shared.value, pattern)
         for batch in batches:
-            for keys, texts in portions(batch):
-                ids, ends = encoder.encode(texts)
+            for part in portions(batch, PORTION_BYTES):
+                ids, ends = encoder.encode(part.column(1).to_pylist())
                 packed = [ids[a:b].astype("<u4").tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([keys, pa.array(np.diff(ends)), pa.array(packed, pa.binary())],
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(ends)), pa.array(packed, pa.binary())],
                                                  ["id", "n_tokens", "token_ids"])
 
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
@@ -176,12 +166,12 @@ def decode_documents(encoded: DataFrame, rank_file: str, id_col: str = "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spell = shared.value.__getitem__
-        for batch in batches:
+        for part in (part for batch in batches for part in portions(batch, PORTION_BYTES)):
             texts = [None if ids is None else b"".join(map(spell, np.frombuffer(ids, "<u4").tolist()))
-                     for ids in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
+                     for ids in part.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
+                                             [*part.schema.names, "decoded"])
 
-    source = encoded.select(F.col(id_col).alias("id"), "n_tokens", "token_ids")
+    source = encoded.select(F.col(id_col).alias("id"), "token_ids", "n_tokens")
     kind = source.schema[0].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, n_tokens long, token_ids binary, decoded binary").withColumnRenamed("id", id_col)
+    return source.mapInArrow(run, f"id {kind}, token_ids binary, n_tokens long, decoded binary").withColumnRenamed("id", id_col)
