@@ -17,6 +17,7 @@ import hashlib
 import itertools
 import json
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.llm.byte_pairs import BytePairEncoder, Merges, portions
+from mixlens.llm.byte_pairs import SPLIT_PATTERN, BytePairEncoder, Merges
 from mixlens.llm.common import stored
-from mixlens.llm.sentencepiece_backend import MARKER
+from mixlens.llm.sentencepiece_backend import MARKER, PieceModel
+from mixlens.llm.unit_memory import portions
 
+#: Longer texts are encoded by merge replay: the library's pattern search fails on very long runs of blanks.
+LIBRARY_CHARS = 200_000
 #: Tokens that one pair of pointers passes at most.
 STRETCH = 256
-#: Characters of text that are aligned together.
-PORTION_CHARS = 4_000_000
+#: Bytes of text that are aligned together.
+PORTION_BYTES = 2_000_000
 
 
 def byte_level_tokens(path: str) -> list[bytes]:
@@ -76,32 +80,49 @@ def align(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> tuple[n
 class PairEncoder:
     """Encodes and aligns batches of texts with both models."""
 
-    def __init__(self, merges: Merges, pieces: bytes) -> None:
+    def __init__(self, tokens: list[bytes], pieces: bytes) -> None:
         import sentencepiece
+        import tiktoken
 
-        self.first = BytePairEncoder(merges)
+        self.tokens = tokens
+        self.first = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens={},
+                                       mergeable_ranks={token: i for i, token in enumerate(tokens)})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         ids = range(self.second.get_piece_size())
         self.spelled = [bytes([int(piece[1:-1], 16)]) if self.second.is_byte(i) else piece.replace(MARKER, " ").encode()
                         for i in ids for piece in [self.second.id_to_piece(i)]]
-        self.size_a, self.size_b = (np.fromiter(map(len, tokens), np.int32) for tokens in (merges.tokens, self.spelled))
+        self.size_a, self.size_b = (np.fromiter(map(len, tokens), np.int32) for tokens in (tokens, self.spelled))
+        model = PieceModel.parse(pieces)
+        # Such a model only turns blanks into markers, so a marker in the text itself, which is longer, is all
+        # that its pieces can spell differently.
+        self.plain = model.byte_fallback and not model.character_map and not model.remove_extra_blanks
         # Every id as it stands in a group: followed by another, or last in its list.
-        self.texts = [b"%d%c" % (i, mark) for tokens, last in ((merges.tokens, b"|"), (self.spelled, b";"))
+        self.texts = [b"%d%c" % (i, mark) for tokens, last in ((tokens, b"|"), (self.spelled, b";"))
                       for mark in (b",", last) for i in range(len(tokens))]
 
+    @cached_property
+    def replay(self) -> BytePairEncoder:
+        return BytePairEncoder(Merges(self.tokens))
+
+    def encode_first(self, text: str) -> np.ndarray:
+        """The byte-level model's ids of ``text``."""
+        return self.first.encode_to_numpy(text, disallowed_special=()) if len(text) <= LIBRARY_CHARS else self.replay.encode([text])[0]
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of both models one after the other, and each text's bounds in them.
 
         The second model puts a blank before the text, so the first gets one too.  Texts that the second
         does not spell byte by byte have no tokens in either.
         """
-        told = self.second.encode(texts, num_threads=1)
-        whole = [bool(text) and b"".join(map(self.spelled.__getitem__, ids)) == b" " + text.encode()
-                 for text, ids in zip(texts, told)]
-        ids_a, bounds_a = self.first.encode([f" {text}" if ok else "" for text, ok in zip(texts, whole)])
-        told = [ids if ok else [] for ids, ok in zip(told, whole)]
-        bounds_b = np.cumsum([0, *map(len, told)])
-        return ids_a, bounds_a, np.fromiter(itertools.chain.from_iterable(told), np.int32, bounds_b[-1]), bounds_b
+        told = [np.array(ids, np.int32) for ids in self.second.encode(texts, num_threads=1)]
+        whole = [bool(text) and self.size_b[ids].sum() == 1 + len(text.encode()) and (
+            self.plain or b"".join(map(self.spelled.__getitem__, ids.tolist())) == b" " + text.encode())
+            for text, ids in zip(texts, told)]
+        none = np.zeros(0, np.int32)
+        first = [self.encode_first(f" {text}").astype(np.int32) if ok else none for text, ok in zip(texts, whole)]
+        second = [ids if ok else none for ids, ok in zip(told, whole)]
+        bounds = (np.cumsum([0, *map(len, ids)]) for ids in (first, second))
+        return np.concatenate(first), next(bounds), np.concatenate(second), next(bounds)
 
     def groups(self, ids: tuple[np.ndarray, np.ndarray], bounds: tuple[np.ndarray, np.ndarray],
                links: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
@@ -148,7 +169,7 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str, id_c
     """
     with open(piece_file, "rb") as file:
         pieces = file.read()
-    shared = docs.sparkSession.sparkContext.broadcast((Merges(byte_level_tokens(byte_level_file)), pieces))
+    shared = docs.sparkSession.sparkContext.broadcast((byte_level_tokens(byte_level_file), pieces))
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
     schema = f"id {source.schema[0].dataType.simpleString()}, {COLUMNS}" + ", groups string" * with_groups
     names = [column.split()[0] for column in schema.split(", ")]
@@ -156,7 +177,8 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str, id_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, portion = PairEncoder(*shared.value), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for keys, texts in portions(batch, PORTION_CHARS):
+            for part in portions(batch, PORTION_BYTES):
+                texts = part.column(1).to_pylist()
                 found = encoder.align_texts(texts)
                 rest = [None] * (len(texts) - 1)
                 digests = [hashlib.sha256(g).hexdigest() if g else "" for g in found["groups"]]
@@ -165,7 +187,7 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str, id_c
                            *(pa.array([found[name], *rest], pa.list_(pa.int64())) for name in ("pairs", "counts"))]
                 if with_groups:
                     columns.append(pa.array([g.decode() for g in found["groups"]]))
-                yield pa.RecordBatch.from_arrays([keys, *columns], names)
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
                 portion += 1
 
     return source.mapInArrow(run, schema).withColumnRenamed("id", id_col)

@@ -86,9 +86,9 @@ def merged(a, b, size_a, size_b):
     return links, ";".join(groups)
 
 
-@pytest.mark.parametrize("portion", [token_alignment.PORTION_CHARS, 2000])
+@pytest.mark.parametrize("portion", [token_alignment.PORTION_BYTES, 2000])
 def test_alignment_against_a_plain_merge(spark, docs, texts, monkeypatch, portion):
-    monkeypatch.setattr(token_alignment, "PORTION_CHARS", portion)
+    monkeypatch.setattr(token_alignment, "PORTION_BYTES", portion)
     first = Tokenizer.from_file(model("byte_bpe_50k.json"))
     first.encode_special_tokens = True
     second = sentencepiece.SentencePieceProcessor(model_file=model("piece_bpe_32k.model"))
