@@ -23,7 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from mixlens.llm.unit_memory import UnitMemory, portions
+
 MARKER = "▁"
+#: Bytes of text that are encoded together.
+PORTION_BYTES = 1_000_000
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
@@ -155,6 +159,17 @@ class PieceDecoder:
         first = next((i for i in ids if self.spelled[i]), None)
         return text[1:] if first in self.blank_first else text
 
+    def gives(self, flat: np.ndarray, bounds: np.ndarray, texts: list[str]) -> np.ndarray:
+        """Whether the ids between each pair of bounds decode to the text."""
+        spelled = self.spelled.__getitem__
+        out = np.zeros(len(texts), bool)
+        for k, (start, stop, text) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), texts)):
+            ids = flat[start:stop].tolist()
+            # With a plain first piece the bytes can be compared as they are; all else takes the long way.
+            out[k] = (b"".join(map(spelled, ids)) == b" " + text.encode() if ids and ids[0] in self.blank_first
+                      else self.decode(ids) == text)
+        return out
+
 
 class BatchEncoder:
     """Encodes batches of texts, each distinct word once.
@@ -163,8 +178,6 @@ class BatchEncoder:
     models get whole texts as their units.
     """
 
-    MOST_UNITS = 300_000
-
     def __init__(self, data: bytes, verify: bool, threads: int) -> None:
         import sentencepiece
 
@@ -178,53 +191,39 @@ class BatchEncoder:
         by_word = (not any(MARKER in piece.lstrip(MARKER) for piece, _, _ in model.pieces)
                    and not any(kind == USER_DEFINED for *_, kind in model.pieces)
                    and (model.dummy_prefix or not model.remove_extra_blanks))
-        self.units = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+" if by_word else "(?s:.+)").findall
+        self.units = re.compile(f"[ {MARKER}]*[^ {MARKER}]+|[ {MARKER}]+" if by_word else "(?s:.+)").findall
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data) if verify else None
         self.threads = threads
-        self.forget()
+        self.memory = UnitMemory(self.learn)
 
     def normalized(self, text: str) -> str:
+        """The text as the model sees it, but that blanks may still stand for markers."""
         if self.plain:
-            return (self.prefix + text).replace(" ", MARKER) if text else ""
+            return self.prefix + text if text else ""
         return self.normalizer.normalize_str(text)
 
-    def forget(self) -> None:
-        """Start with no known units."""
-        self.known: dict[str, int] = {}
-        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
-
-    def learn(self, units: list[str]) -> None:
-        """Encode new units."""
-        ids = [e.ids for e in self.core.encode_batch_fast(units, add_special_tokens=False)]
-        self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))))
-        self.ids = np.concatenate((self.ids, np.fromiter(itertools.chain.from_iterable(ids), np.int32)))
+    def learn(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all units one after the other, and how many each has."""
+        marked = [unit.replace(" ", MARKER) for unit in units]
+        ids = [e.ids for e in self.core.encode_batch_fast(marked, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(itertools.chain.from_iterable(ids), np.int32, sizes.sum()), sizes
 
     def encode(self, texts: list[str]) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """Ids, and whether they decode to the text and equal the reference's, for each text.
 
         The reference gets the texts as they stand, so its own normaliser and word bounds count.
         """
-        if len(self.known) > self.MOST_UNITS:
-            self.forget()
-        before, known = len(self.known), self.known
-        codes, counts = [], [0]
-        for text in texts:
-            found = self.units(self.normalized(text))
-            codes += [known.setdefault(unit, len(known)) for unit in found]
-            counts.append(len(found))
-        self.learn(list(itertools.islice(known, before, None)))
-        codes, ends = np.array(codes, np.int64), np.cumsum(counts)
-        sizes = self.sizes[codes]
-        tokens = np.concatenate(([0], np.cumsum(sizes)))
-        first = (np.cumsum(self.sizes) - self.sizes)[codes]
-        flat = self.ids[np.repeat(first - tokens[:-1], sizes) + np.arange(tokens[-1])]
-
-        bounds = tokens[ends]
-        back, same = np.zeros(len(texts), bool), np.zeros(len(texts), bool)
-        told = self.reference.encode(texts, num_threads=self.threads) if self.reference else [None] * len(texts)
-        for k, text in enumerate(texts):
-            mine = flat[bounds[k]:bounds[k + 1]].tolist()
-            back[k], same[k] = self.decoder.decode(mine) == text, mine == told[k]
+        flat, bounds = self.memory.encode(self.units(self.normalized(text)) for text in texts)
+        back = self.decoder.gives(flat, bounds, texts)
+        same = np.zeros(len(texts), bool)
+        if self.reference:
+            told = self.reference.encode(texts, num_threads=self.threads)
+            same = np.fromiter(map(len, told), np.int64, len(told)) == np.diff(bounds)
+            theirs = np.fromiter(itertools.chain.from_iterable(itertools.compress(told, same)), np.int32)
+            differs = np.concatenate(([0], np.cumsum(theirs != flat[np.repeat(same, np.diff(bounds))])))
+            ends = np.concatenate(([0], np.cumsum(np.diff(bounds)[same])))
+            same[same] = differs[ends[1:]] == differs[ends[:-1]]
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat)), back, same
 
 
@@ -244,9 +243,9 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         encoder = BatchEncoder(shared.value, verify, threads)
         for batch in batches:
-            for keys, texts in _portions(batch):
-                ids, back, same = encoder.encode(texts)
-                columns = [keys, ids.value_lengths().cast(pa.int64()), ids, pa.array(back), pa.array(same)]
+            for part in portions(batch, PORTION_BYTES):
+                ids, back, same = encoder.encode(part.column(1).to_pylist())
+                columns = [part.column(0), ids.value_lengths().cast(pa.int64()), ids, pa.array(back), pa.array(same)]
                 yield pa.RecordBatch.from_arrays(columns[:len(names)], names)
 
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
@@ -272,12 +271,3 @@ def decode_documents(tokens: DataFrame, model_file: str, id_col: str = "doc_id",
     schema = f"id {source.schema[0].dataType.simpleString()}, text string"
     return source.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
-
-def _portions(batch: pa.RecordBatch, chars: int = 1_000_000) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Slices of a batch with about ``chars`` characters each, so that tokens never fill the memory."""
-    texts, start, size = batch.column(1).to_pylist(), 0, 0
-    for stop, text in enumerate(texts, 1):
-        size += len(text)
-        if size >= chars or stop == len(texts):
-            yield batch.column(0).slice(start, stop - start), texts[start:stop]
-            start, size = stop, 0
