@@ -59,7 +59,8 @@ def line_first_quality(spark: SparkSession, root: str) -> DataFrame:
 def repeated_span_removal(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without 400-byte strings that the corpus repeats."""
     return repeated_spans.drop_repeated_spans(read_table(spark, root, "documents"), length=400).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))  # a cut may leave half a character
 
 
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:

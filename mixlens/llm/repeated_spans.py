@@ -142,6 +142,18 @@ def _all_windows(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("t", "u", "phrase").mapInArrow(run, "t long, u long, at long, w long")
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """``rows`` with the columns of their group, of which ``c`` tells the number of rows.
+
+    Fewer than 1000 groups can hold over a thousandth of all rows each.  These are broadcast, so that no
+    task gets all rows of one; only the others are joined by a shuffle.
+    """
+    hot = stored(groups.where(F.col("c") > total // 1000 + 1), "hot-groups")
+    rest = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
+    return rows.join(F.broadcast(hot), keys).unionByName(
+        rest.join(groups.where(F.col("c") <= total // 1000 + 1), keys)).drop("c")
+
+
 def repeated_spans(docs: DataFrame, length: int, group_phrases: int = GROUP_PHRASES) -> DataFrame:
     """Byte ranges of ``docs`` (``doc``, ``body``) covered by strings of ``length`` that stand twice or more.
 
@@ -149,7 +161,7 @@ def repeated_spans(docs: DataFrame, length: int, group_phrases: int = GROUP_PHRA
     """
     parse = stored(_parse(docs, length), "parse")
     shared = parse.groupBy("t").agg(F.count(F.lit(1)).alias("c"), F.min("u").alias("low"), F.max("u").alias("high"))
-    joined = stored(parse.join(shared.where("c > 1").drop("c"), "t"), "shared-phrases")
+    joined = stored(_join_groups(parse, shared.where("c > 1"), ["t"], parse.count()), "shared-phrases")
     span = F.struct("start", (F.col("start") + F.col("n") + (length - 1)).alias("stop"))
     uniform = joined.where("low = high").select("doc", span.alias("span"))
 
@@ -157,7 +169,8 @@ def repeated_spans(docs: DataFrame, length: int, group_phrases: int = GROUP_PHRA
         F.count(F.lit(1)).alias("c"), F.min(F.struct("doc", "start", "n")).alias("first"))
     entries = stored(entries, "dictionary")
     large = entries.groupBy("t").agg((F.count(F.lit(1)) > group_phrases).alias("large"))
-    twice = joined.where("low != high").join(entries.where("c > 1").select("t", "u"), ["t", "u"]).select("doc", span.alias("span"))
+    mixed = joined.where("low != high")
+    twice = _join_groups(mixed, entries.where("c > 1").select("t", "u", "c"), ["t", "u"], joined.count()).select("doc", span.alias("span"))
 
     texts = stored(_phrase_texts(entries.join(large, "t"), docs.dropDuplicates(["doc"]), length), "phrases")
     groups = texts.where("not large").groupBy("t").agg(F.collect_list(F.struct("u", "phrase")).alias("members"))
