@@ -14,14 +14,14 @@ grow with the feeds, so it is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixlens.functions.columns import nan_to_null, sanitize_label
 from mixlens.operators.profile import (approx_quantile_thresholds, correlation_matrix, pair_points,
                                        quantile_columns, quantile_thresholds, segment_medians,
                                        segment_sizes, size_map)
-from mixlens.operators.relational import exposure_long, lookup, pivot_sum
+from mixlens.operators.relational import exposure_long, lookup, pivot_sum, top_n_per_group
 from mixlens.operators.rules import collapse_labels, explode_labels, threshold_labels
 from mixlens.plans.common import current_rows, team_outcomes
 from mixlens.presets import (ARCHETYPE_COMBOS, ARCHETYPE_RULES, ARCHETYPES, DEFAULT_LABEL, DISCRIMINANT_SHARES,
@@ -166,3 +166,19 @@ def usage_features_filled(spark: SparkSession, root: str) -> DataFrame:
     usage = usage_rows(spark, root, None, None)
     return usage.select("season", "season_type", "player_id", "team_id",
                         *[F.coalesce(nan_to_null(c), F.lit(0.0)).alias(c) for c in FILLED_SHARES])
+
+
+def archetype_transitions(spark: SparkSession, root: str, season_type: str = REGULAR) -> DataFrame:
+    """How many players of each archetype have which one in the next season, and their share.
+
+    A player with several teams counts once a season, by the team with most games.
+    """
+    usage = current_rows(spark, root, "player_usage", None, season_type, cols=("gp", *USAGE_COLUMNS))
+    players = top_n_per_group(label_archetypes(usage), ("season", "player_id"), "gp", 1, tiebreak=("team_id",))
+    year = F.substring("season", 1, 4).cast("int")
+    earlier = players.select("season", "player_id", F.col("archetype").alias("from_archetype"), year.alias("year"))
+    later = players.select("player_id", F.col("archetype").alias("to_archetype"), (year - 1).alias("year"))
+    moves = earlier.join(later, ["player_id", "year"]).groupBy("season", "from_archetype", "to_archetype").agg(
+        F.count(F.lit(1)).alias("players"))
+    total = F.sum("players").over(Window.partitionBy("season", "from_archetype"))  # at most ten rows each
+    return moves.withColumn("share", F.col("players") / total)

@@ -19,9 +19,18 @@ from mixlens.operators.relational import union_slices
 from mixlens.presets import BASE, FAMILIES, GROUP, MIXED_ADVANCED, MIXED_OPPONENT, MIXED_SCORING, PLAYER_KEY
 from mixlens.presets import PLAY_TYPES, SEASON_TYPES, TEAM_KEY
 from mixlens.sources.store import dataset_store, is_folder, write_and_reload, write_table
-from mixlens.sources.tables import read_table, table_path
+from mixlens.sources.tables import load_extracts, read_table, table_path
 
 PLAYER_FEEDS = (BASE, *FAMILIES)
+#: Columns of a season's text extract of the Base player feed, and their types.
+PLAYER_EXTRACT = {
+    "player_id": "bigint", "player_name": "string", "team_id": "bigint", "team_abbreviation": "string", "age": "double",
+    "gp": "bigint", "min": "double", "pts": "double", "fg_pct": "double", "plus_minus": "double"}
+
+
+def season_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The text extracts of all seasons and types under ``folder`` as one typed player table."""
+    return load_extracts(spark, folder, PLAYER_EXTRACT, GROUP)
 
 
 def player_rows_latest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

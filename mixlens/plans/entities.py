@@ -161,6 +161,16 @@ def feature_box_stats(spark: SparkSession, root: str, season: str = SEASON,
         F.regexp_replace("feature", "_s$", "").alias("feature"), "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
+def raw_weighted_box_stats(spark: SparkSession, root: str, season: str = SEASON,
+                           season_type: str = REGULAR) -> DataFrame:
+    """Box-plot numbers of each per-game rate before scaling, and after scaling and weighting."""
+    raw = box_stats(top_ten_rates(spark, root, season, season_type), WEIGHTED_STATS)
+    weighted = box_stats(scaled_weighted_rates(spark, root, season, season_type), [f"{s}_s_w" for s in WEIGHTED_STATS])
+    return raw.withColumn("stage", F.lit("raw")).unionByName(weighted.withColumn("stage", F.lit("weighted"))).select(
+        "stage", F.regexp_replace("feature", "_s_w$", "").alias("feature"), "q1", "median", "q3", "whisker_low",
+        "whisker_high", "outliers")
+
+
 def weighted_usage_features(spark: SparkSession, root: str, season: str = SEASON,
                             season_type: str = REGULAR) -> DataFrame:
     """Each usage share, gaps filled with 0, times its fixed importance weight."""

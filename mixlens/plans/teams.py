@@ -61,6 +61,22 @@ def team_win_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return named.select(*GROUP, F.col("position").cast("int"), "team_id", "abbreviation", "w")
 
 
+def league_standings(spark: SparkSession, root: str) -> DataFrame:
+    """League tables: each league's teams ranked by share of games won, with games behind the leader."""
+    teams = current_rows(spark, root, "team_seasons", cols=("gp", "w", "l"))
+    home = read_table(spark, root, "teams").join(read_table(spark, root, "leagues"), "league_id").select(
+        "team_id", "league_id", "league_code").dropDuplicates(["team_id"])
+    wins = F.coalesce("w", F.col("gp") - F.col("l"))
+    rows = teams.join(home, "team_id").select(
+        *GROUP, "league_id", "league_code", "team_id", wins.alias("wins"), F.col("l").alias("losses"),
+        F.try_divide(wins.cast("double"), wins + F.col("l")).alias("win_share"), (wins - F.col("l")).alias("_ahead"))
+    ranked = rank_min(rows, [("win_share", True, "position")], by=(*GROUP, "league_id"))
+    best = rows.groupBy(*GROUP, "league_id").agg(F.max("_ahead").alias("_best"))
+    return ranked.join(best, [*GROUP, "league_id"]).select(
+        *GROUP, "league_code", "team_id", F.col("position").cast("long"), "wins", "losses", "win_share",
+        ((F.col("_best") - F.col("_ahead")) / 2).alias("games_behind"))
+
+
 def team_abbreviation_lookup(spark: SparkSession, root: str) -> DataFrame:
     """First abbreviation each team id had in the play-type feed, against the team dimension's current one."""
     slices = read_table(spark, root, "team_playtypes").select("team_id", "team_abbreviation", "loaded_at")

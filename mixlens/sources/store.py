@@ -9,6 +9,7 @@ the SQL warehouse folder.  Nothing here ever deletes a path.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -106,6 +107,14 @@ def write_and_reload(
     return stored.select(*df.columns)
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the store and read back: later steps read it instead of computing it again."""
+    spark = df.sparkSession
+    path = f"{store_root(spark)}/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def load_or_create(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The stored table at ``path`` if a complete copy exists; else build, store and return it.
 
