@@ -68,7 +68,11 @@ def sanitize_label(label: str) -> str:
     return re.sub(r"[/\- ]", "_", label.lower())
 
 
+def season_start_year(season: str | Column) -> Column:
+    """First calendar year of a season string such as '2019-20' (-> 2019)."""
+    return F.substring(col_of(season), 1, 4).cast("int")
+
+
 def season_end_year(season: str | Column) -> Column:
     """Second calendar year of a season string such as '2019-20' (-> 2020)."""
-    s = col_of(season)
-    return (F.substring(s, 1, 4).cast("int") + F.lit(1))
+    return season_start_year(season) + F.lit(1)

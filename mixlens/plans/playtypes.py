@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.functions.columns import to_percent
+from mixlens.functions.columns import nan_to_null, to_percent
 from mixlens.operators.dedup import latest_rows
 from mixlens.operators.profile import calibration_line as calibration, correlation_matrix, gaussian_density
 from mixlens.operators.profile import histogram
@@ -30,20 +30,26 @@ from mixlens.operators.relational import pivot_sum
 from mixlens.plans.common import current_rows
 from mixlens.presets import GROUP, OFFENSIVE_SHARES, PLAY_TYPES, RATING_TARGETS, REGULAR, SEASON, SIDES
 from mixlens.sources.store import dataset_store, load_or_create, result_sink, write_table
-from mixlens.sources.tables import read_slice
+from mixlens.sources.tables import read_slice, read_table
 
 CATEGORIES = tuple(f"{p.lower()}_{s.lower()}" for s in SIDES for p in PLAY_TYPES)
 TARGET_FEATURES = dict(RATING_TARGETS)
 
 
-def slice_rows(spark: SparkSession, root: str, season: str | None = None,
-               season_type: str | None = None) -> DataFrame:
-    """Latest row per (season, type, team, category) with ``share = 100 * poss_pct``."""
+def latest_slices(spark: SparkSession, root: str, measures: tuple[str, ...], season: str | None = None,
+                  season_type: str | None = None) -> DataFrame:
+    """Latest row per (season, type, team, category) with the ``measures``."""
     raw = read_slice(spark, root, "team_playtypes", season=season, season_type=season_type)
     keyed = raw.select(*GROUP, "team_id", F.concat_ws("_", F.lower(F.trim("play_type")),
                                                       F.lower("type_grouping")).alias("category"),
-                       "poss_pct", "poss", "ppp", "loaded_at")
-    latest = latest_rows(keyed, (*GROUP, "team_id", "category"))
+                       *measures, "loaded_at")
+    return latest_rows(keyed, (*GROUP, "team_id", "category"))
+
+
+def slice_rows(spark: SparkSession, root: str, season: str | None = None,
+               season_type: str | None = None) -> DataFrame:
+    """Latest row per (season, type, team, category) with ``share = 100 * poss_pct``."""
+    latest = latest_slices(spark, root, ("poss_pct", "poss", "ppp"), season, season_type)
     return latest.withColumn("share", to_percent("poss_pct"))
 
 
@@ -297,3 +303,26 @@ def rating_models_by_season(spark: SparkSession, root: str) -> DataFrame:
     for f in fits[1:]:
         out = out.unionByName(f)
     return out
+
+
+def playtype_points_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's gap to its league in points per possession, split into choice of play types and scoring within them.
+
+    Both effects are in points per 100 possessions; over a team's rows of one side they add up to its gap.
+    Only league-sized totals are joined back to the teams.
+    """
+    home = read_table(spark, root, "teams").groupBy("team_id").agg(F.min("league_id").alias("league_id")).where("league_id is not null")
+    slices = latest_slices(spark, root, ("poss", "pts")).where(nan_to_null("poss") > 0).join(home, "team_id").select(
+        *GROUP, "league_id", "team_id", F.substring_index("category", "_", -1).alias("side"), "category", "poss", "pts")
+    league = [*GROUP, "league_id", "side"]
+    kinds = slices.groupBy(*league, "category").agg(F.sum("poss").alias("kind_poss"), F.sum("pts").alias("kind_pts"))
+    totals = kinds.groupBy(*league).agg(F.sum("kind_poss").alias("all_poss"), F.sum("kind_pts").alias("all_pts"))
+    teams = slices.groupBy(*league, "team_id").agg(F.sum("poss").alias("team_poss"))
+    rows = teams.join(kinds.join(totals, league), league).join(
+        slices.select(*GROUP, "team_id", "category", "poss", "pts"), [*GROUP, "team_id", "category"], "left")
+    share = F.coalesce(F.col("poss") / F.col("team_poss"), F.lit(0.0))
+    value = F.col("kind_pts") / F.col("kind_poss")
+    mix = 100 * (share - F.col("kind_poss") / F.col("all_poss")) * (value - F.col("all_pts") / F.col("all_poss"))
+    scoring = F.coalesce(100 * share * (F.col("pts") / F.col("poss") - value), F.lit(0.0))
+    return rows.select(*GROUP, "team_id", "category", share.alias("share"), mix.alias("mix_effect"),
+                       scoring.alias("scoring_effect"))
