@@ -9,13 +9,14 @@ rows with ``inline``, so the scan happens once.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+from numpy.polynomial.hermite_e import hermeval
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import numpy as np
-
 from mixlens.functions.columns import nan_to_null, zero_fill
 from mixlens.operators.moments import correlation_from_cov, covariance_from_gram, gram
 
@@ -170,12 +171,17 @@ def histogram(df: DataFrame, col: str, bins: int = 15) -> DataFrame:
     return out
 
 
+#: Width of a density bin in bandwidths, and the powers kept of a value's place in it.  The terms left out stay
+#: below 1e-12 of a kernel's peak.
+BIN_WIDTH, BIN_POWERS = 0.5, 13
+
+
 def gaussian_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid from min to max, bandwidth ``s * n^(-1/5)``.
 
-    One aggregation gives ``n``, min, max and the sample deviation; then each
-    value meets the grid (a literal array, exploded next to the value) and a
-    grouped average per grid point adds the kernels with map-side partials.
+    Values are summed up in narrow bins, as powers of their distance from the bin's middle.  From
+    these sums a Hermite series gives the kernels of all values of a bin at once, so only bins, not
+    rows, meet the grid.
     """
     v = F.col(col)
     spark = df.sparkSession
@@ -193,12 +199,21 @@ def gaussian_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     frame = spark.createDataFrame([(i + 1, x) for i, x in enumerate(grid)], "point int, x double")
     if not h > 0:
         return frame.withColumn("density", F.lit(None).cast("double"))
-    norm = 1.0 / (h * math.sqrt(2.0 * math.pi))
-    kernels = values.select(v.alias("_r"), F.posexplode(F.lit(grid)).alias("_i", "x"))
-    dens = kernels.groupBy("_i").agg(
-        (F.avg(F.exp(-F.pow((F.col("x") - F.col("_r")) / F.lit(h), 2) / 2.0)) * F.lit(norm)).alias("density"))
-    return frame.join(dens.select((F.col("_i") + 1).alias("point"), "density"), "point", "left") \
-        .select("point", "x", F.col("density").cast("double"))
+    place = (v - F.lit(lo)) / F.lit(h * BIN_WIDTH)
+    bins = values.select(F.floor(place).alias("bin"), ((place - F.floor(place) - 0.5) * BIN_WIDTH).alias("u")).groupBy("bin").agg(
+        *[F.sum(F.pow("u", F.lit(m)) / math.factorial(m)).alias(f"m{m}") for m in range(BIN_POWERS)])
+
+    def kernels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(points)
+        for pdf in batches:
+            for middle, *sums in pdf.itertuples(index=False):
+                away = (np.array(grid) - lo) / h - (middle + 0.5) * BIN_WIDTH
+                total += np.exp(-away ** 2 / 2) * hermeval(away, sums)
+        yield pd.DataFrame({"point": np.arange(1, points + 1), "total": total})
+
+    dens = bins.mapInPandas(kernels, "point int, total double").groupBy("point").agg(
+        (F.sum("total") / (n * h * math.sqrt(2.0 * math.pi))).alias("density"))
+    return frame.join(dens, "point", "left").select("point", "x", F.greatest("density", F.lit(0.0)).alias("density"))
 
 
 def calibration_line(df: DataFrame, actual: str, predicted: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.columns import guarded_rate, round_half_even
 from mixlens.functions.stats import f_upper_p, t_two_sided_p
-from mixlens.operators.clustering import (KMeansConfig, agglomerative_labels, assign_segments, cut_tree,
+from mixlens.operators.clustering import (KMeansConfig, agglomerative_labels, assign_segments, cut_tree, estimated_silhouette,
                                           kmeans_restarts, merge_sequence, micro_clusters, sampled_silhouette_sums,
                                           silhouette_sums, silhouette_values)
 from mixlens.operators.dedup import delivery_report, latest_rows
@@ -126,6 +126,16 @@ def test_gaussian_density_against_numpy(spark):
     assert got[0]["x"] == 0.0 and got[-1]["x"] == 4.0
 
 
+def test_binned_density_equals_the_sum_over_all_values(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(size=4000), rng.normal(loc=9, scale=0.2, size=500), [30.0]])
+    got = gaussian_density(spark.createDataFrame([(float(v),) for v in x], "v double"), "v").orderBy("point").collect()
+    h = x.std(ddof=1) * len(x) ** -0.2
+    grid = np.linspace(x.min(), x.max(), 200)
+    want = np.exp(-((grid[:, None] - x) / h) ** 2 / 2).mean(axis=1) / (h * math.sqrt(2 * math.pi))
+    assert np.allclose([r["density"] for r in got], want, rtol=1e-9, atol=1e-13 * want.max())
+
+
 def test_round_half_even(spark):
     df = spark.createDataFrame([(0.125,), (1.015,), (2.675,)], "v double")
     got = [r[0] for r in df.select(round_half_even("v", 2)).collect()]
@@ -227,6 +237,23 @@ def test_silhouette_blocks_match_brute_force(spark):
     assert sampled.agg(F.avg("s")).first()[0] == pytest.approx(want.mean())
 
 
+def test_estimated_silhouette_keeps_its_error_bound(spark):
+    rng = np.random.default_rng(8)
+    lab = np.repeat([0, 1, 2, 7], [900, 600, 300, 1])
+    x = rng.normal(size=(len(lab), 2)) + 1.5 * lab[:, None]
+    df = spark.createDataFrame([(float(a), float(b), int(l)) for (a, b), l in zip(x, lab)], "a double, b double, l int")
+    want = _brute_silhouette(x, lab)
+    exact = estimated_silhouette(df, ["a", "b"], "l")
+    close = estimated_silhouette(df, ["a", "b"], "l", max_error=0.05, first=50)
+    assert exact.keys() == close.keys() == {0, 1, 2, 7, -1}
+    for c in exact:
+        mine = want if c == -1 else want[lab == c]
+        assert exact[c] == (pytest.approx(mine.mean()), len(mine), 0.0)
+        assert abs(close[c][0] - mine.mean()) <= close[c][2] + 1e-9 and close[c][2] <= 0.05
+    assert close[-1][2] > 0
+    assert estimated_silhouette(df.limit(0), ["a", "b"], "l") == {}
+
+
 def test_kmeans_recovers_planted_clusters(spark):
     rng = np.random.default_rng(11)
     centres = np.array([[0.0, 0.0], [10.0, 0.0], [0.0, 10.0]])
