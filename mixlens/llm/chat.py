@@ -1,10 +1,9 @@
 """Chat training examples by prefix-target expansion.
 
 Every assistant turn becomes an example of its own: all turns before it are the context, and only
-that reply is trained on.  Examples of one conversation share their beginning, so the conversation is
-written once and each example is a pair of offsets: its context is ``formatted[:start]`` and its
-target ``formatted[start:stop]``.  Output therefore grows with the text, not with the square of the
-number of turns; ``example_texts`` writes the examples out in full where a trainer needs them.
+that reply is trained on.  A conversation is formatted once, with the offsets of its replies; each
+example is then cut from it whole, as ``context`` and ``target``.  Examples of one conversation repeat its
+beginning, so they are made row by row where they are used, and only the replies are gathered again.
 
 The template is ``<|im_start|>role\\ntext<|im_end|>\\n``.  Inside roles and texts a zero-width space
 goes between ``<`` and ``|`` (one more if there are some already), so a text cannot open or close a
@@ -62,20 +61,19 @@ def format_conversations(turns: DataFrame, conv: str = "conv_id", turn: str = "t
 
 
 def expand_examples(formatted: DataFrame, conv: str = "conv_id") -> DataFrame:
-    """One row per assistant turn: ``example`` (its number), ``start`` and ``target``.
+    """One row per assistant turn: ``example`` (its number), ``start``, ``context`` and ``target``.
 
-    The context is the first ``start`` characters of the conversation's ``formatted``; only ``target``,
+    The context is all of the conversation before the reply, ``start`` characters long; only ``target``,
     which follows it there, is trained on.
     """
     return formatted.select(conv, "formatted", F.posexplode("targets").alias("example", "span")).select(
-        conv, "example", "span.start",
+        conv, "example", "span.start", F.expr("substring(formatted, 1, int(span.start))").alias("context"),
         F.expr("substring(formatted, int(span.start) + 1, int(span.stop - span.start))").alias("target"))
 
 
 def example_texts(formatted: DataFrame, conv: str = "conv_id") -> DataFrame:
-    """The examples in full, with their ``context``.  Long conversations repeat their beginning."""
-    return expand_examples(formatted, conv).join(formatted.select(conv, "formatted"), conv).select(
-        conv, "example", F.expr("substring(formatted, 1, int(start))").alias("context"), "target")
+    """The texts of the examples: ``context`` and ``target`` of each."""
+    return expand_examples(formatted, conv).select(conv, "example", "context", "target")
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
@@ -87,26 +85,34 @@ def conversation_digests(formatted: DataFrame, examples: DataFrame, conv: str =
     """Checksums read back from formatted conversations and their examples, to compare with the source.
 
     ``turns_sha256`` covers role, newline, text, newline of each turn; ``loss_sha256`` the targets of
-    all examples in order, unescaped.
+    all examples in order, unescaped.  ``n_examples`` and ``example_chars`` count the examples and their
+    characters, contexts included; ``examples_sha256`` covers the hex SHA-256 of each example's context and
+    target in order.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, targets in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                turns = read_turns(text)
-                trained = "".join(unescape(x["target"]) for x in targets or [])
+            for text, examples in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                turns, examples = read_turns(text), examples or []
+                trained = "".join(unescape(x["target"]) for x in examples)
+                whole = "".join(x["digest"] for x in examples)
                 told = "".join(f"{role}\n{said}\n" for role, said in turns)
                 out.append((len(turns), hashlib.sha256(told.encode()).hexdigest(), len(trained),
-                            hashlib.sha256(trained.encode()).hexdigest(), len(text)))
+                            hashlib.sha256(trained.encode()).hexdigest(), len(text), len(examples),
+                            sum(x["chars"] for x in examples), hashlib.sha256(whole.encode()).hexdigest()))
             if out:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*out))], names)
 
-    names = ["conv", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    names = ["conv", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars",
+             "n_examples", "example_chars", "examples_sha256"]
     kind = formatted.select(conv).schema[0].dataType.simpleString()
-    targets = examples.groupBy(F.col(conv).alias("conv")).agg(
-        F.sort_array(F.collect_list(F.struct("example", "target"))).alias("targets"))
+    example = F.concat("context", "target")
+    # Contexts are read where they are made; a digest of each goes on with its reply.
+    told = examples.select(F.col(conv).alias("conv"), F.struct(
+        "example", "target", F.length(example).cast("long").alias("chars"), F.sha2(example, 256).alias("digest")).alias("row"))
+    targets = told.groupBy("conv").agg(F.sort_array(F.collect_list("row")).alias("examples"))
     whole = formatted.select(F.col(conv).alias("conv"), "formatted")
     joined = whole.join(targets, whole["conv"].eqNullSafe(targets["conv"]), "left")
-    return joined.select(whole["conv"], "formatted", "targets").mapInArrow(
+    return joined.select(whole["conv"], "formatted", "examples").mapInArrow(
         run, f"conv {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-             "formatted_chars long").withColumnRenamed("conv", conv)
+             "formatted_chars long, n_examples long, example_chars long, examples_sha256 string").withColumnRenamed("conv", conv)

@@ -4,6 +4,7 @@ All texts here are made up for the tests.
 """
 
 import gzip
+import hashlib
 import io
 import os
 import random
@@ -351,6 +352,30 @@ def test_chat_round_trip(spark):
         == {1: 4, 2: 1, None: 1}
 
 
+def test_chat_examples_hold_their_whole_context(spark):
+    # Made-up turns, one conversation without an id.
+    turns = [(1, 0, "user", "a <| b"), (1, 1, "assistant", "one"), (1, 2, "user", "é𝄞"), (1, 3, "assistant", "two"),
+             (2, 0, "user", "alone"), (None, 0, "assistant", "x")]
+    formatted = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    want, texts = {}, {r.conv_id: r.formatted for r in formatted.collect()}
+    for conv, turn, role, text in turns:
+        if role == "assistant":
+            before = "".join(f"{chat.START}{r}\n{t.replace('<|', '<' + chat.GUARD + '|')}{chat.END}"
+                             for c, i, r, t in turns if c == conv and i < turn)
+            want.setdefault(conv, []).append((f"{before}{chat.START}assistant\n", text))
+    examples = chat.expand_examples(formatted)
+    found = {}
+    for r in sorted(examples.collect(), key=lambda r: r.example):
+        found.setdefault(r.conv_id, []).append((r.context, r.target))
+    assert found == want and all(texts[c].startswith("".join(e)) for c, rows in found.items() for e in rows)
+    assert chat.example_texts(formatted).count() == 3
+    for r in chat.conversation_digests(formatted, examples).collect():
+        whole = ["".join(e) for e in want.get(r.conv_id, [])]
+        digests = "".join(hashlib.sha256(e.encode()).hexdigest() for e in whole)
+        assert (r.n_examples, r.example_chars) == (len(whole), sum(map(len, whole)))
+        assert r.examples_sha256 == hashlib.sha256(digests.encode()).hexdigest()
+
+
 def arc_file(version, records):
     names = b" ".join(warc.ARC_FIELDS[version])
     middle = b" 200 - - 0 f" if version == b"2" else b""
