@@ -342,6 +342,18 @@ def test_forest_splits_between_any_two_values(spark):
     assert all(r["prediction"] == r["w"] for r in rows)
 
 
+def test_forest_grows_deep_trees_and_predicts_in_blocks(spark, monkeypatch):
+    import mixlens.operators.forest as forest
+
+    # The best split always parts off the largest value, so a tree is as deep as there are values.
+    df = spark.createDataFrame([(float(i), 2.0 ** i) for i in range(45)] * 20, "a double, w double")
+    model = forest.forest_regression(df, ["a"], "w", trees=8)
+    assert all(r["prediction"] == r["w"] for r in forest.forest_predict(model, df, ["a"]).collect())
+    monkeypatch.setattr(forest, "MOST_ROWS", 100)
+    rows = forest.forest_predict(model, df.repartition(3), ["a"]).collect()
+    assert len(rows) == 900 and all(r["prediction"] == r["w"] for r in rows)
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     rng = np.random.default_rng(8)
     rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(200, 2)))]
