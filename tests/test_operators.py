@@ -237,6 +237,22 @@ def test_silhouette_blocks_match_brute_force(spark):
     assert sampled.agg(F.avg("s")).first()[0] == pytest.approx(want.mean())
 
 
+def test_pairs_of_blocks_are_measured_once_for_both_sides(spark):
+    from mixlens.operators.clustering import _pair_sums
+
+    rng = np.random.default_rng(12)
+    x, y, own, other = rng.normal(size=(23, 3)), rng.normal(size=(31, 3)), rng.integers(0, 2, 23), rng.integers(0, 2, 31)
+    apart = np.sqrt(((x[:, None] - y[None]) ** 2).sum(axis=2))
+    to_y, to_x = _pair_sums(x, y, np.eye(2)[own], np.eye(2)[other], tile=(5, 7))
+    assert np.allclose(to_y, apart @ np.eye(2)[other]) and np.allclose(to_x, apart.T @ np.eye(2)[own])
+    df = spark.createDataFrame([(i, *map(float, p), int(a), int(b)) for i, (p, a, b) in enumerate(zip(x, own, rng.integers(0, 3, 23)))],
+                               "id long, a double, b double, c double, l int, m int")
+    inside = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    rows = silhouette_sums(df, ["id"], ["a", "b", "c"], ["l", "m"], block_rows=6).collect()
+    assert len(rows) == 23 * 5
+    assert all(r.dist == pytest.approx(inside[r.id, own == r.cluster].sum(), abs=1e-6) for r in rows if r.label == 0)
+
+
 def test_estimated_silhouette_keeps_its_error_bound(spark):
     rng = np.random.default_rng(8)
     lab = np.repeat([0, 1, 2, 7], [900, 600, 300, 1])
