@@ -370,6 +370,17 @@ def test_forest_grows_deep_trees_and_predicts_in_blocks(spark, monkeypatch):
     assert len(rows) == 900 and all(r["prediction"] == r["w"] for r in rows)
 
 
+def test_forest_scores_other_rows_alike_however_its_own_arrive(spark):
+    from mixlens.operators.forest import forest_predict, forest_regression
+
+    rng = np.random.default_rng(6)
+    df = spark.createDataFrame([(float(a), float(b), float(round(a + b))) for a, b in rng.uniform(0, 50, size=(80, 2))], "a double, b double, w double")
+    new = spark.createDataFrame([(i, float(i), float(50 - i)) for i in range(50)], "id long, a double, b double")
+    one, many = ({r.id: r.prediction for r in forest_predict(forest_regression(rows, ["a", "b"], "w", trees=12), new, ["a", "b"]).collect()}
+                 for rows in (df.coalesce(1), df.repartition(5)))
+    assert one == many and len(one) == 50
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     rng = np.random.default_rng(8)
     rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(200, 2)))]
