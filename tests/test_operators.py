@@ -381,6 +381,18 @@ def test_forest_scores_other_rows_alike_however_its_own_arrive(spark):
     assert one == many and len(one) == 50
 
 
+def test_forest_importances_are_shares_of_each_tree(spark):
+    from mixlens.operators.forest import forest_importances, forest_regression
+
+    # Only b matters, and equal targets leave nothing to explain.
+    df = spark.createDataFrame([(float(i % 3), float(i), float(i // 10)) for i in range(60)], "a double, b double, w double")
+    found = dict(forest_importances(forest_regression(df.repartition(4), ["a", "b"], "w", trees=9), ["a", "b"]))
+    assert sum(found.values()) == pytest.approx(1) and found["b"] > 0.95
+    assert found == dict(forest_importances(forest_regression(df.coalesce(1), ["a", "b"], "w", trees=9), ["a", "b"]))
+    level = forest_regression(df.withColumn("w", F.lit(3.0)), ["a", "b"], "w", trees=3)
+    assert forest_importances(level, ["a", "b"]) == [("a", 0.0), ("b", 0.0)]
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     rng = np.random.default_rng(8)
     rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(200, 2)))]
