@@ -173,6 +173,35 @@ def test_prefix_silhouettes_match_brute_force(spark):
         assert got[width, candidate] == pytest.approx(np.mean(values))
 
 
+def _shuffled_bytes(df):
+    """Bytes that the shuffles of the collected ``df`` wrote."""
+    def walk(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return walk(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return walk(plan.plan())
+        written, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
+        return (written.get().value() if written.isDefined() else 0) + sum(walk(children.apply(i)) for i in range(children.size()))
+
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+def test_prefix_silhouettes_keep_distance_sums_in_their_tasks(spark):
+    n, widths, ks = 3000, [2, 3, 4], [2, 3, 4, 5] * 11
+    rng = np.random.default_rng(5)
+    x, labels = rng.normal(size=(n, 4)), np.stack([rng.integers(0, k, n) for _ in widths for k in ks], axis=1)
+    frame = spark.createDataFrame([(i * 7919, x[i].tolist(), labels[i].tolist()) for i in range(n)],
+                                  "_h long, _x array<double>, _l array<int>").persist()
+    whole = prefix_silhouettes(frame, widths, ks)
+    got = {(r["width"], r["candidate"]): r["silhouette"] for r in whole.collect()}
+    assert _shuffled_bytes(whole) < n * len(widths) * sum(ks) * 8 / 2  # half of one sum per row, width and segment
+    parts = prefix_silhouettes(frame, widths, ks, anchor_rows=1000, point_rows=1600).collect()
+    assert len(got) == len(parts) == len(widths) * len(ks)
+    for r in parts:
+        assert got[r["width"], r["candidate"]] == pytest.approx(r["silhouette"])
+
+
 def test_sampled_silhouette_estimates_the_exact_one(spark, small):
     exact = {r["archetype"]: r for r in segments.archetype_silhouette(spark, small).collect()}
     assert exact["ALL"]["members"] > 200
