@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixlens.functions.stats import t_two_sided_p
+from mixlens.operators import clustering
 from mixlens.operators.clustering import prefix_silhouettes
 from mixlens.plans import archetype_models, playtypes, segments
 from mixlens.plans.archetypes import EXPOSURE_COLUMNS
@@ -173,6 +174,17 @@ def test_prefix_silhouettes_match_brute_force(spark):
         assert got[width, candidate] == pytest.approx(np.mean(values))
 
 
+def test_kmeans_takes_no_more_tasks_than_run_at_once(spark, monkeypatch):
+    seen, step = [], clustering._lloyd_step
+    monkeypatch.setattr(clustering, "POINTS_PER_TASK", 10)
+    monkeypatch.setattr(clustering, "_lloyd_step", lambda points, *rest: seen.append(points.rdd.getNumPartitions()) or step(points, *rest))
+    frame = spark.createDataFrame([(i, float(i % 2 * 10 + i / 1000)) for i in range(400)], "id long, x double")
+    fit, = clustering.kmeans_restarts(frame, ["id"], [clustering.KMeansConfig(["x"], 2)], restarts=3)
+    # Every task sends its sums on every pass.
+    assert seen and max(seen) <= spark.sparkContext.defaultParallelism
+    assert fit.centres.ravel() == pytest.approx([0.199, 10.2])
+
+
 def _shuffled_bytes(df):
     """Bytes that the shuffles of the collected ``df`` wrote."""
     def walk(plan):
